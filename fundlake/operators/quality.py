@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlake.operators.statements import report_metrics
-from fundlake.schemas import REQUIRED_METRICS
+from fundlake.schemas import REQUIRED_METRICS, TOTAL_EXPENSES, TOTAL_REVENUE
 
 NO_NEWS = "no_news"
 NO_REPORTS = "no_reports"
@@ -62,9 +61,12 @@ def incomplete_flags(landing: DataFrame) -> DataFrame:
     revenue or total expenses is NULL in any row, or any row is duplicated.
     A NULL net income or EPS alone is acceptable.
     """
-    reports = report_metrics(landing).select("ticker", "report_date", "total_revenue", "total_expenses")
-    rows = landing.select("ticker", "report_date", "metrics", "duplicated").join(
-        reports, ["ticker", "report_date"]
+    rows = landing.select(
+        "ticker",
+        "metrics",
+        "duplicated",
+        F.col("metrics").getItem(TOTAL_REVENUE).alias("total_revenue"),
+        F.col("metrics").getItem(TOTAL_EXPENSES).alias("total_expenses"),
     )
     has_metric = [F.bool_or(F.map_contains_key("metrics", m)).alias(f"_has{i}") for i, m in enumerate(REQUIRED_METRICS)]
     bad_row = F.col("total_revenue").isNull() | F.col("total_expenses").isNull() | F.col("duplicated")

@@ -38,7 +38,9 @@ def _cell_values(cells: DataFrame, keys: list[str]) -> DataFrame:
         F.min("value").alias("_lo"),
         F.max("value").alias("_hi"),
     )
-    conflict = ((F.col("_nn") > 0) & (F.col("_nn") < F.col("_n"))) | (F.col("_lo") != F.col("_hi"))
+    conflict = ((F.col("_nn") > 0) & (F.col("_nn") < F.col("_n"))) | F.coalesce(
+        F.col("_lo") != F.col("_hi"), F.lit(False)
+    )
     return agg.select(
         *keys,
         F.when(~conflict, F.col("_lo")).alias("value"),
@@ -263,7 +265,9 @@ def statement_cell_quarantine(lines: DataFrame) -> DataFrame:
         F.max(v).alias("_hi"),
         F.bool_or(bad_float).alias("_not_finite"),
     )
-    conflict = ((F.col("_nn") > 0) & (F.col("_nn") < F.col("n_rows"))) | (F.col("_lo") != F.col("_hi"))
+    conflict = ((F.col("_nn") > 0) & (F.col("_nn") < F.col("n_rows"))) | F.coalesce(
+        F.col("_lo") != F.col("_hi"), F.lit(False)
+    )
     has_null = F.col("_nn") < F.col("n_rows")
     listed = agg.where(conflict | has_null | F.coalesce(F.col("_not_finite"), F.lit(False)))
     reason = F.when(conflict, F.lit("conflict")).when(F.col("_not_finite"), F.lit("not_finite"))

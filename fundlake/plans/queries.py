@@ -46,12 +46,25 @@ def _sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_ops.sentiment_sum_by_ticker(news_ops.sentiment_scores(_news_landing(spark, data_dir)))
 
 
+def _materialized(df: DataFrame, name: str) -> DataFrame:
+    """Compute a frame once into a Parquet table in the shared work folder and read it back.
+
+    The star reads the universe and both landings many times over; writing each
+    once keeps the plan small and cuts lineage, and a written table survives
+    the loss of an executor, unlike a cached copy.
+    """
+    spark = df.sparkSession
+    path = storage.new_work_dir(spark, name)
+    storage.write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _star(spark: SparkSession, data_dir: str) -> Star:
     return build_star(
         StarInputs(
-            universe=_universe(spark, data_dir),
-            statement_landing=_statement_landing(spark, data_dir),
-            news_landing=_news_landing(spark, data_dir),
+            universe=_materialized(_universe(spark, data_dir), "universe"),
+            statement_landing=_materialized(_statement_landing(spark, data_dir), "statement-landing"),
+            news_landing=_materialized(_news_landing(spark, data_dir), "news-landing"),
             profiles=tables.company_profiles(spark, data_dir),
             statement_lines=tables.statement_lines(spark, data_dir),
         )
