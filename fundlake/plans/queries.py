@@ -9,12 +9,15 @@ back from storage.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import graph, learning, news as news_ops, payloads as payload_ops
 from fundlake.operators import quality, sketches, statements as stmt_ops, views
-from fundlake.operators.star import Star, StarInputs, build_star, company_enrich as enrich_op
+from fundlake.operators import star as star_ops
+from fundlake.operators.star import StarInputs, build_star, company_enrich as enrich_op
 from fundlake.operators.star import sentiment_lookup as lookup_op
 from fundlake.operators.universe import universe_from_pages
 from fundlake.plans import lake
@@ -59,16 +62,45 @@ def _materialized(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _star(spark: SparkSession, data_dir: str) -> Star:
-    return build_star(
-        StarInputs(
+class _BuiltStar:
+    """The star over one data directory, with its tables computed once.
+
+    The universe and both landings are written once; the three star tables
+    are written on first use and read back, so every view over them plans
+    against small, already-computed tables instead of the whole build chain.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.inputs = StarInputs(
             universe=_materialized(_universe(spark, data_dir), "universe"),
             statement_landing=_materialized(_statement_landing(spark, data_dir), "statement-landing"),
             news_landing=_materialized(_news_landing(spark, data_dir), "news-landing"),
             profiles=tables.company_profiles(spark, data_dir),
             statement_lines=tables.statement_lines(spark, data_dir),
         )
-    )
+        self.lazy = build_star(self.inputs)
+
+    def __getattr__(self, name: str):
+        return getattr(self.lazy, name)
+
+    @cached_property
+    def dim_ticker(self) -> DataFrame:
+        return _materialized(self.lazy.dim_ticker, "dim-ticker")
+
+    @cached_property
+    def dim_report(self) -> DataFrame:
+        return _materialized(star_ops.dim_report(self.lazy.reports, self.dim_ticker), "dim-report")
+
+    @cached_property
+    def fact_analysis(self) -> DataFrame:
+        return _materialized(star_ops.fact_analysis(self.dim_report, self.inputs.universe), "fact-analysis")
+
+    def served(self) -> DataFrame:
+        return star_ops.star_join(self.fact_analysis, self.dim_report, self.dim_ticker)
+
+
+def _star(spark: SparkSession, data_dir: str) -> _BuiltStar:
+    return _BuiltStar(spark, data_dir)
 
 
 def _served(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,6 +400,12 @@ def fact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star(spark, data_dir).fact_analysis
 
 
+def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three star tables built from the raw tables, keyed by table name."""
+    star = _star(spark, data_dir)
+    return {"dim_ticker": star.dim_ticker, "dim_report": star.dim_report, "fact_analysis": star.fact_analysis}
+
+
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _served(spark, data_dir)
 
