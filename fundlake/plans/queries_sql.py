@@ -402,3 +402,159 @@ SELECT fetch_id, ticker, fetched_at,
 FROM news_payloads
 WHERE NOT json_valid(payload) OR json_type(payload, '$.feed') IS DISTINCT FROM 'ARRAY'
    OR json_array_length(payload, '$.feed') = 0"""
+
+# ---------------------------------------------------------------- statements over time
+
+STATEMENT_LANDING_SQL = _with(_STATEMENT_LANDING) + """
+SELECT ticker, report_date, map_from_entries(list(struct_pack(k := metric, v := value) ORDER BY metric)) AS metrics,
+       bool_or(conflict) AS duplicated
+FROM landing_cells GROUP BY ticker, report_date"""
+
+STATEMENT_STREAM_UPSERT_SQL = STATEMENT_LANDING_SQL
+
+QUARTER_OVER_QUARTER_GROWTH_SQL = _with(_STATEMENT_LANDING) + """
+SELECT ticker, report_date, prev_report_date,
+       CASE WHEN prev_revenue <> 0 THEN total_revenue / prev_revenue - 1 END AS revenue_growth,
+       net_income - prev_net_income AS net_income_change
+FROM (SELECT ticker, report_date, total_revenue, net_income,
+             lag(report_date) OVER w AS prev_report_date, lag(total_revenue) OVER w AS prev_revenue,
+             lag(net_income) OVER w AS prev_net_income
+      FROM reports WINDOW w AS (PARTITION BY ticker ORDER BY report_date))
+WHERE prev_report_date IS NOT NULL"""
+
+YEAR_OVER_YEAR_GROWTH_SQL = _with(_STATEMENT_LANDING) + """
+SELECT c.ticker, c.report_date, max(p.report_date) AS prior_report_date,
+       arg_max(CASE WHEN p.total_revenue <> 0 THEN c.total_revenue / p.total_revenue - 1 END, p.report_date) AS revenue_growth,
+       arg_max(CASE WHEN p.net_income > 0 THEN c.net_income / p.net_income - 1 END, p.report_date) AS net_income_growth
+FROM reports c JOIN reports p
+  ON p.ticker = c.ticker AND year(p.report_date) = year(c.report_date) - 1 AND month(p.report_date) = month(c.report_date)
+GROUP BY c.ticker, c.report_date"""
+
+TRAILING_TWELVE_MONTH_TOTALS_SQL = _with(_STATEMENT_LANDING) + """
+SELECT c.ticker, c.report_date,
+       CASE WHEN count(w.total_revenue) = 4 THEN sum(w.total_revenue) END AS ttm_revenue,
+       CASE WHEN count(w.net_income) = 4 THEN sum(w.net_income) END AS ttm_net_income
+FROM reports c JOIN reports w
+  ON w.ticker = c.ticker AND w.report_date <= c.report_date AND w.report_date > c.report_date - INTERVAL 12 MONTH
+GROUP BY c.ticker, c.report_date
+HAVING count(*) = 4"""
+
+RESTATEMENT_CHANGES_SQL = r"""
+WITH fetches AS (
+  SELECT ticker, fetched_at, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC) AS rk
+  FROM (SELECT DISTINCT ticker, fetched_at FROM statement_lines)
+),
+cells AS (
+  SELECT s.ticker, f.rk, s.fetched_at, s.metric, CAST(s.period_end AT TIME ZONE 'UTC' AS DATE) AS report_date,
+         CASE WHEN isfinite(s.value) THEN s.value END AS value
+  FROM statement_lines s JOIN fetches f ON f.ticker = s.ticker AND f.fetched_at = s.fetched_at
+  WHERE f.rk <= 2
+),
+cell AS (
+  SELECT ticker, rk, fetched_at, metric, report_date, min(value) AS value
+  FROM cells GROUP BY ALL
+  HAVING NOT ((count(value) > 0 AND count(value) < count(*)) OR coalesce(min(value) <> max(value), false))
+)
+SELECT n.ticker, n.metric, n.report_date, o.value AS old_value, n.value AS new_value,
+       o.fetched_at AS old_fetched_at, n.fetched_at AS new_fetched_at
+FROM cell n JOIN cell o ON o.ticker = n.ticker AND o.metric = n.metric AND o.report_date = n.report_date
+WHERE n.rk = 1 AND o.rk = 2 AND o.value IS DISTINCT FROM n.value"""
+
+# ---------------------------------------------------------------- news over time
+
+_ARTICLES = r"""
+articles AS (
+  SELECT ticker, url,
+         CAST(timezone('UTC', try_strptime(arg_max(time_published, (fetched_at, fetch_id, -feed_pos)), '%Y%m%dT%H%M%S')) AT TIME ZONE 'UTC' AS DATE) AS pub_date,
+         arg_max(overall_sentiment_score, (fetched_at, fetch_id, -feed_pos)) AS score_text
+  FROM news_feed GROUP BY ticker, url
+),
+scored_articles AS (
+  SELECT ticker, url, pub_date,
+         CASE WHEN regexp_full_match(regexp_replace(score_text, '^\s+|\s+$', '', 'g'),
+                                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(regexp_replace(score_text, '^\s+|\s+$', '', 'g') AS DOUBLE))
+              THEN TRY_CAST(regexp_replace(score_text, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS score
+  FROM articles
+)"""
+
+DAILY_TICKER_SENTIMENT_SQL = _with(_ARTICLES) + """
+SELECT ticker, pub_date, count(*) AS n_articles, count(score) AS n_scored, avg(score) AS mean_score
+FROM scored_articles GROUP BY ticker, pub_date"""
+
+SECTOR_DAILY_SENTIMENT_SQL = _with(_ARTICLES) + """
+SELECT p.sector, a.pub_date, count(DISTINCT a.ticker) AS n_tickers, count(a.score) AS n_scored, avg(a.score) AS mean_score
+FROM scored_articles a LEFT JOIN company_profiles p ON p.ticker = a.ticker
+GROUP BY p.sector, a.pub_date"""
+
+DAILY_NEWS_VOLUME_STREAM_SQL = """
+SELECT ticker, CAST(timezone('UTC', try_strptime(time_published, '%Y%m%dT%H%M%S')) AT TIME ZONE 'UTC' AS DATE) AS pub_date,
+       count(DISTINCT url) AS n_articles
+FROM news_feed WHERE url IS NOT NULL GROUP BY ALL"""
+
+NEWS_SENTIMENT_STREAM_SQL = _with(_NEWS_LANDING) + """
+SELECT s.ticker, l.fetch_id, s.n_scores, s.sentiment_sum / 10.0 AS average_sentiment
+FROM sums s JOIN news_latest l ON l.ticker = s.ticker"""
+
+NEWS_FRESHNESS_SQL = _with(_UNIVERSE, _NEWS_LANDING) + """
+, latest_pub AS (
+  SELECT n.ticker, max(n.fetched_at) AS last_fetched_at,
+         max(timezone('UTC', try_strptime(n.time_published, '%Y%m%dT%H%M%S'))) AS last_published
+  FROM news_feed n JOIN news_latest l ON l.ticker = n.ticker AND l.fetch_id = n.fetch_id
+  GROUP BY n.ticker
+)
+SELECT u.ticker, u.universe_pos, p.last_fetched_at, p.last_published,
+       p.last_fetched_at IS NULL OR coalesce(p.last_published < p.last_fetched_at - INTERVAL 30 DAY, false) AS stale
+FROM universe u LEFT JOIN latest_pub p ON p.ticker = u.ticker"""
+
+TOPIC_SENTIMENT_SQL = _with(_NEWS_LANDING) + r"""
+, topic_rows AS (
+  SELECT unnest(list_distinct([t.topic FOR t IN topics])) AS topic,
+         CASE WHEN regexp_full_match(regexp_replace(overall_sentiment_score, '^\s+|\s+$', '', 'g'),
+                                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(regexp_replace(overall_sentiment_score, '^\s+|\s+$', '', 'g') AS DOUBLE))
+              THEN TRY_CAST(regexp_replace(overall_sentiment_score, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS score
+  FROM news_landing
+)
+SELECT topic, count(*) AS n_articles, count(score) AS n_scored, avg(score) AS mean_score
+FROM topic_rows GROUP BY topic"""
+
+TICKER_MENTION_SENTIMENT_SQL = _with(_NEWS_LANDING) + r"""
+, mentions AS (
+  SELECT m.ticker AS mentioned_ticker,
+         CASE WHEN regexp_full_match(regexp_replace(m.relevance_score, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(regexp_replace(m.relevance_score, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS rel,
+         CASE WHEN regexp_full_match(regexp_replace(m.ticker_sentiment_score, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(regexp_replace(m.ticker_sentiment_score, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS score
+  FROM (SELECT unnest(ticker_sentiment) AS m FROM news_landing)
+)
+SELECT mentioned_ticker, count(*) AS n_mentions,
+       CASE WHEN sum(rel) <> 0 THEN sum(rel * score) / sum(rel) END AS weighted_score
+FROM mentions WHERE isfinite(rel) AND isfinite(score)
+GROUP BY mentioned_ticker"""
+
+SENTIMENT_HISTORY_SCD2_SQL = r"""
+WITH head AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id, feed_pos ORDER BY fetched_at) AS rn
+                 FROM news_feed WHERE feed_pos BETWEEN 0 AND 9) WHERE rn = 1
+),
+scored AS (
+  SELECT ticker, fetch_id, fetched_at,
+         CASE WHEN regexp_full_match(regexp_replace(overall_sentiment_score, '^\s+|\s+$', '', 'g'),
+                                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(regexp_replace(overall_sentiment_score, '^\s+|\s+$', '', 'g') AS FLOAT) END AS score
+  FROM head
+),
+figures AS (
+  SELECT ticker, fetch_id, fetched_at, sum(CAST(score AS DOUBLE)) / 10.0 AS average_sentiment
+  FROM scored WHERE score IS NOT NULL AND isfinite(score) GROUP BY ALL
+),
+starts AS (
+  SELECT * FROM (SELECT *, lag(average_sentiment) OVER (PARTITION BY ticker ORDER BY fetched_at, fetch_id) AS prev FROM figures)
+  WHERE prev IS NULL OR prev <> average_sentiment
+)
+SELECT ticker, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY ticker ORDER BY fetched_at, fetch_id) AS valid_to,
+       average_sentiment,
+       lead(fetched_at) OVER (PARTITION BY ticker ORDER BY fetched_at, fetch_id) IS NULL AS is_current
+FROM starts"""
