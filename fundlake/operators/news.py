@@ -199,10 +199,24 @@ def daily_ticker_sentiment(news: DataFrame) -> DataFrame:
 
 
 def sector_daily_sentiment(news: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per sector and publish date: tickers with an article, scored articles and mean score."""
-    articles = distinct_articles(news).join(profiles.select("ticker", "sector"), "ticker", "left")
-    return articles.groupBy("sector", "pub_date").agg(
-        F.count_distinct("ticker").alias("n_tickers"),
-        F.count("score").alias("n_scored"),
-        F.avg("score").alias("mean_score"),
+    """Per sector and publish date: tickers with an article, scored articles and mean score.
+
+    Articles are folded per (ticker, day) first, so only one row per ticker and
+    day is joined to the ticker's profile.
+    """
+    per_day = distinct_articles(news).groupBy("ticker", "pub_date").agg(
+        F.count("score").alias("n_scored"), F.sum("score").alias("score_sum")
+    )
+    rows = per_day.join(profiles.select("ticker", "sector"), "ticker", "left")
+    agg = rows.groupBy("sector", "pub_date").agg(
+        F.count(F.lit(1)).alias("n_tickers"),
+        F.sum("n_scored").alias("n_scored"),
+        F.sum("score_sum").alias("_sum"),
+    )
+    return agg.select(
+        "sector",
+        "pub_date",
+        "n_tickers",
+        "n_scored",
+        F.when(F.col("n_scored") > 0, F.col("_sum") / F.col("n_scored")).alias("mean_score"),
     )

@@ -1,8 +1,10 @@
 """Approximate aggregates for news at scale: distinct counts, quantiles, heavy hitters.
 
-All three use mergeable sketches (HyperLogLog++, quantile summaries) or plain
-partial aggregates, so a hot sector or ticker is combined map-side and only
-small sketch states are shuffled.
+The sector views never join raw news rows to profiles. Each ticker's rows are
+first folded into mergeable sketches (HyperLogLog for distinct counts, KLL for
+quantiles) by a partial aggregate, so a ticker holding a large share of the
+feed is combined map-side; only one small row per ticker is joined to its
+profile, and the sector result merges those sketches.
 """
 
 from __future__ import annotations
@@ -12,41 +14,50 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.scalars import decimal_text_to_double
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
-# Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10000
+# HyperLogLog sketch size: 2^14 registers, about 0.8% relative standard error.
+HLL_LG_K = 14
+# KLL sketch accuracy parameter: normalized rank error well under 0.1%.
+KLL_K = 4000
 HEAVY_HITTER_SHARE = 0.01
 
 
-def _with_sector(news: DataFrame, profiles: DataFrame) -> DataFrame:
-    return news.join(profiles.select("ticker", "sector"), "ticker", "left")
+def _sector_of(per_ticker: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per-ticker rows with the ticker's profile sector (NULL when unknown)."""
+    return per_ticker.join(profiles.select("ticker", "sector"), "ticker", "left")
 
 
 def approx_distinct_stories_by_sector(news: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per sector of the requested ticker: rows, approximate distinct urls and publishers."""
-    rows = _with_sector(news.select("ticker", "url", "source_domain"), profiles)
-    return rows.groupBy("sector").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("url", DISTINCT_RSD).alias("approx_stories"),
-        F.approx_count_distinct("source_domain", DISTINCT_RSD).alias("approx_sources"),
+    per_ticker = news.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.hll_sketch_agg("url", HLL_LG_K).alias("urls"),
+        F.hll_sketch_agg("source_domain", HLL_LG_K).alias("sources"),
+    )
+    return _sector_of(per_ticker, profiles).groupBy("sector").agg(
+        F.sum("n").alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("urls", True)).alias("approx_stories"),
+        F.hll_sketch_estimate(F.hll_union_agg("sources", True)).alias("approx_sources"),
     )
 
 
 def sentiment_quantiles_by_sector(news: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per sector: usable score count and approximate 10th, 50th and 90th percentiles."""
-    scored = news.select("ticker", decimal_text_to_double(F.col("overall_sentiment_score")).alias("score")).where(
+    scores = news.select("ticker", decimal_text_to_double(F.col("overall_sentiment_score")).alias("score")).where(
         F.col("score").isNotNull()
     )
-    rows = _with_sector(scored, profiles)
-    q = F.percentile_approx("score", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
-    agg = rows.groupBy("sector").agg(F.count(F.lit(1)).alias("n_scored"), q.alias("_q"))
-    return agg.select(
+    per_ticker = scores.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("score", F.lit(KLL_K)).alias("k")
+    )
+    merged = _sector_of(per_ticker, profiles).groupBy("sector").agg(
+        F.sum("n").alias("n_scored"), F.kll_merge_agg_double("k").alias("k")
+    )
+    return merged.select(
         "sector",
         "n_scored",
-        F.col("_q")[0].alias("q10"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q90"),
+        *[
+            F.kll_sketch_get_quantile_double("k", F.lit(p)).alias(name)
+            for name, p in (("q10", 0.1), ("q50", 0.5), ("q90", 0.9))
+        ],
     )
 
 

@@ -1,4 +1,7 @@
 import math
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ from fundlake.operators import sketches
 from fundlake.sources import tables
 
 
-def test_approx_distinct_within_five_percent(spark, small):
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1", "odd"])
+def test_approx_distinct_within_five_percent(spark, data_root, dataset):
+    small = os.path.join(data_root, dataset)
     news, profiles = tables.news_feed(spark, small), tables.company_profiles(spark, small)
     got = {r.sector: r for r in sketches.approx_distinct_stories_by_sector(news, profiles).collect()}
     exact = news.join(profiles.select("ticker", "sector"), "ticker", "left").groupBy("sector").agg(
@@ -20,7 +25,9 @@ def test_approx_distinct_within_five_percent(spark, small):
         assert abs(g.approx_sources - r.s) <= 0.05 * r.s
 
 
-def test_quantiles_within_one_percent_of_rank(spark, small):
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1", "odd"])
+def test_quantiles_within_one_percent_of_rank(spark, data_root, dataset):
+    small = os.path.join(data_root, dataset)
     news, profiles = tables.news_feed(spark, small), tables.company_profiles(spark, small)
     got = {r.sector: r for r in sketches.sentiment_quantiles_by_sector(news, profiles).collect()}
     scored = news.join(profiles.select("ticker", "sector"), "ticker", "left").select(
@@ -39,7 +46,9 @@ def test_quantiles_within_one_percent_of_rank(spark, small):
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1e-9
 
 
-def test_heavy_hitters_cover_every_ticker_above_one_percent(spark, small):
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1", "odd"])
+def test_heavy_hitters_cover_every_ticker_above_one_percent(spark, data_root, dataset):
+    small = os.path.join(data_root, dataset)
     news = tables.news_feed(spark, small)
     mentions = news.select(F.explode("ticker_sentiment.ticker").alias("t"))
     total = mentions.count()
