@@ -16,6 +16,7 @@ tables are written and audited, so readers never see a mix of two snapshots.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from fundlake.operators import news as news_ops
 from fundlake.operators import payloads as payload_ops
 from fundlake.operators import quality
 from fundlake.operators.star import Star, StarInputs, build_star, fact_analysis
+from fundlake.operators.star import dim_report as dim_report_op
 from fundlake.operators.statements import statement_landing_rows
 from fundlake.operators.universe import universe_from_pages
 from fundlake.schemas import (
@@ -109,13 +111,13 @@ def land_statements(
     With a universe, universe tickers without any statement are recorded as
     rejects with reason no_reports.
     """
-    storage.write_partitioned_by_ticker(statement_landing_rows(lines), paths.statements)
+    actions = [lambda: storage.write_partitioned_by_ticker(statement_landing_rows(lines), paths.statements)]
     if universe is not None:
-        rejects = quality.tickers_without_reports(universe, lines)
-        storage.write_table(
-            rejects.select("ticker", F.lit(quality.NO_REPORTS).alias("reason"), "universe_pos"),
-            paths.rejects("statements"),
+        rejects = quality.tickers_without_reports(universe, lines).select(
+            "ticker", F.lit(quality.NO_REPORTS).alias("reason"), "universe_pos"
         )
+        actions.append(lambda: storage.write_table(rejects, paths.rejects("statements")))
+    run_concurrently(actions)
 
 
 def read_statement_landing(spark: SparkSession, paths: LakePaths, with_fetch_time: bool = False) -> DataFrame:
@@ -131,13 +133,13 @@ def land_news(
     With a universe, universe tickers without any news are recorded as rejects
     with reason no_news.
     """
-    storage.write_partitioned_by_ticker(news_ops.news_landing_rows(news), paths.news)
+    actions = [lambda: storage.write_partitioned_by_ticker(news_ops.news_landing_rows(news), paths.news)]
     if universe is not None:
-        rejects = quality.tickers_without_news(universe, news)
-        storage.write_table(
-            rejects.select("ticker", F.lit(quality.NO_NEWS).alias("reason"), "universe_pos"),
-            paths.rejects("news"),
+        rejects = quality.tickers_without_news(universe, news).select(
+            "ticker", F.lit(quality.NO_NEWS).alias("reason"), "universe_pos"
         )
+        actions.append(lambda: storage.write_table(rejects, paths.rejects("news")))
+    run_concurrently(actions)
 
 
 def land_payloads(spark: SparkSession, payloads: DataFrame, paths: LakePaths) -> None:
@@ -146,8 +148,12 @@ def land_payloads(spark: SparkSession, payloads: DataFrame, paths: LakePaths) ->
     Only tickers with a usable response are overwritten; unusable responses go
     to the quarantine with their reason.
     """
-    storage.write_table(payload_ops.payload_quarantine(payloads), paths.payload_quarantine)
-    storage.write_partitioned_by_ticker(payload_ops.payload_landing_rows(payloads), paths.news)
+    run_concurrently(
+        [
+            lambda: storage.write_table(payload_ops.payload_quarantine(payloads), paths.payload_quarantine),
+            lambda: storage.write_partitioned_by_ticker(payload_ops.payload_landing_rows(payloads), paths.news),
+        ]
+    )
 
 
 def read_news_landing(spark: SparkSession, paths: LakePaths) -> DataFrame:
@@ -223,25 +229,46 @@ def audit_star(star: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
 def write_and_publish_star(spark: SparkSession, star: Star, paths: LakePaths, snapshot_id: str) -> None:
     """Write one snapshot (three tables and the exclusion report), audit it, then publish it.
 
-    Re-running with the same id after it was published changes nothing; a run
-    stopped before publishing is redone from the start of the snapshot.
+    Each table is built from the tables already written (reports from the
+    written companies, facts from the written reports), so the build chain is
+    computed once. Re-running with the same id after it was published changes
+    nothing; a run stopped before publishing is redone from the start of the
+    snapshot.
     """
     if _is_published(spark, paths, snapshot_id):
         return
     create_star_tables(spark, paths)
     base = paths.snapshot(snapshot_id)
-    storage.write_table(star.dim_ticker, f"{base}/dim_ticker")
-    storage.write_table(star.dim_report, f"{base}/dim_report")
-    # Facts are numbered from the written report table, so ids match it exactly.
-    written = read_snapshot_table(spark, base, "dim_report")
-    storage.write_table(fact_analysis(written, star.universe), f"{base}/fact_analysis")
-    storage.write_table(star.exclusions, f"{base}/exclusions")
+
+    def companies_reports_facts() -> None:
+        storage.write_table(star.dim_ticker, f"{base}/dim_ticker")
+        companies = read_snapshot_table(spark, base, "dim_ticker")
+        storage.write_table(dim_report_op(star.reports, companies), f"{base}/dim_report")
+        reports = read_snapshot_table(spark, base, "dim_report")
+        storage.write_table(fact_analysis(reports, star.universe), f"{base}/fact_analysis")
+
+    def exclusions() -> None:
+        storage.write_table(star.exclusions, f"{base}/exclusions")
+
+    run_concurrently([companies_reports_facts, exclusions])
     pk, fk = audit_star(read_snapshot(spark, paths, snapshot_id))
-    if not (pk.isEmpty() and fk.isEmpty()):
+    clean = run_concurrently([pk.isEmpty, fk.isEmpty])
+    if not all(clean):
         raise AuditFailed(f"snapshot {snapshot_id} has key violations; not published")
     _publish(spark, paths, snapshot_id)
 
 
+def run_concurrently(actions):
+    """Run independent Spark actions as concurrent jobs; return their results in order.
+
+    Jobs submitted from separate threads share the cluster, which keeps it busy
+    while one job waits on file commits.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]
+
+
 def read_snapshot_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(STAR_TABLES[name]).parquet(f"{base}/{name}")
 
@@ -283,8 +310,12 @@ def build_lake(spark: SparkSession, data_dir: str, root: str, snapshot_id: str =
     run = f"build-{snapshot_id}"
     _step(spark, paths, run, "universe", lambda: land_universe(spark, tables.index_pages(spark, data_dir), paths))
     universe = read_universe(spark, paths)
-    _step(spark, paths, run, "statements", lambda: land_statements(spark, tables.statement_lines(spark, data_dir), paths, universe))
-    _step(spark, paths, run, "news", lambda: land_news(spark, tables.news_feed(spark, data_dir), paths, universe))
+    run_concurrently(
+        [
+            lambda: _step(spark, paths, run, "statements", lambda: land_statements(spark, tables.statement_lines(spark, data_dir), paths, universe)),
+            lambda: _step(spark, paths, run, "news", lambda: land_news(spark, tables.news_feed(spark, data_dir), paths, universe)),
+        ]
+    )
     _step(spark, paths, run, "star", lambda: write_and_publish_star(spark, star_from_landings(spark, data_dir, paths), paths, snapshot_id))
     return paths
 

@@ -112,10 +112,13 @@ def write_partitioned_by_ticker(df: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite leaves every other ticker's folder untouched, so a
     failed or partial fetch never erases earlier landings. Rows are clustered by
-    ticker first so each ticker lands as one file.
+    ticker first so each ticker lands as one file; the partition count is fixed
+    to the session's shuffle parallelism, because letting adaptive execution
+    coalesce small landings would funnel every ticker's file through one task.
     """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition("ticker")
+        df.repartition(partitions, "ticker")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ticker")
