@@ -1,9 +1,9 @@
 """The co-mention graph: companies mentioned together in landed articles.
 
 Iterative algorithms (connected components, PageRank) run as repeated
-DataFrame joins and aggregations; lineage is cut with reliable checkpoints in
-the session's shared checkpoint folder so a lost executor only recomputes one
-round.
+DataFrame joins and aggregations; every few rounds the state is written to the
+session's shared checkpoint folder and read back, which cuts the lineage so a
+lost executor only recomputes the rounds since the last write.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.sources.storage import checkpoint_root
+from fundlake.sources.storage import materialize
 
 DAMPING = 0.85
 # Rounds between checkpoints (and convergence checks) of an iteration.
-ROUNDS_PER_CHECKPOINT = 8
+ROUNDS_PER_CHECKPOINT = 4
 
 
 def article_tickers(landing: DataFrame) -> DataFrame:
@@ -66,10 +66,10 @@ def co_mention_components(pairs: DataFrame) -> DataFrame:
     itself and its neighbours, until no label changes. Rounds needed grow with
     the graph's diameter; each round is one join and one grouped minimum.
     """
-    spark = pairs.sparkSession
-    checkpoint_root(spark)
-    edges = _directed_edges(pairs).select("src", "dst").checkpoint()
-    labels = edges.select(F.col("src").alias("ticker")).distinct().withColumn("component", F.col("ticker")).checkpoint()
+    edges = materialize(_directed_edges(pairs).select("src", "dst"), "graph-edges")
+    labels = materialize(
+        edges.select(F.col("src").alias("ticker")).distinct().withColumn("component", F.col("ticker")), "graph-labels"
+    )
     while True:
         current = labels
         for _ in range(ROUNDS_PER_CHECKPOINT):
@@ -77,7 +77,7 @@ def co_mention_components(pairs: DataFrame) -> DataFrame:
                 F.col("dst").alias("ticker"), "component"
             )
             current = current.unionByName(offers).groupBy("ticker").agg(F.min("component").alias("component"))
-        current = current.checkpoint()
+        current = materialize(current, "graph-labels")
         changed = current.join(labels.withColumnRenamed("component", "_old"), "ticker").where(
             F.col("component") != F.col("_old")
         )
@@ -96,16 +96,13 @@ def co_mention_pagerank(pairs: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     the guaranteed distance to the fixed point is below ``tolerance`` relative
     to the smallest possible score; every node has an edge, so no rank leaks.
     """
-    spark = pairs.sparkSession
-    checkpoint_root(spark)
     edges = _directed_edges(pairs)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    transitions = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
-        .checkpoint()
+    transitions = materialize(
+        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")),
+        "graph-transitions",
     )
-    nodes = out_weight.select(F.col("src").alias("ticker")).checkpoint()
+    nodes = materialize(out_weight.select(F.col("src").alias("ticker")), "graph-nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("ticker", F.lit(None).cast("double").alias("pagerank"))
@@ -113,7 +110,7 @@ def co_mention_pagerank(pairs: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     # After a round that moved the scores by delta in L1, the remaining L1 error is at
     # most delta * d / (1 - d); every score is at least (1 - d) / n.
     target_delta = tolerance * base * (1.0 - DAMPING) / DAMPING
-    ranks = nodes.withColumn("pagerank", F.lit(1.0 / n)).checkpoint()
+    ranks = nodes.withColumn("pagerank", F.lit(1.0 / n))
 
     def step(r: DataFrame) -> DataFrame:
         flow = transitions.join(r.withColumnRenamed("ticker", "src"), "src").groupBy(
@@ -127,8 +124,8 @@ def co_mention_pagerank(pairs: DataFrame, tolerance: float = 1e-4) -> DataFrame:
         current = ranks
         for _ in range(ROUNDS_PER_CHECKPOINT - 1):
             current = step(current)
-        previous = current.checkpoint()
-        current = step(previous).checkpoint()
+        previous = materialize(current, "graph-ranks")
+        current = materialize(step(previous), "graph-ranks")
         delta = (
             current.join(previous.withColumnRenamed("pagerank", "_prev"), "ticker")
             .agg(F.sum(F.abs(F.col("pagerank") - F.col("_prev"))))

@@ -163,7 +163,8 @@ def news_freshness(universe: DataFrame, news: DataFrame, stale_days: int = 30) -
         F.col("l.newest").alias("last_published"),
     )
     joined = universe.join(per_ticker, "ticker", "left")
-    too_old = F.col("last_published") < F.col("last_fetched_at") - F.expr(f"INTERVAL {int(stale_days)} DAYS")
+    # Whole 24-hour days between instants, independent of the session time zone.
+    too_old = F.unix_micros("last_fetched_at") - F.unix_micros("last_published") > F.lit(stale_days * 86_400_000_000)
     stale = F.col("last_fetched_at").isNull() | F.coalesce(too_old, F.lit(False))
     return joined.select("ticker", "universe_pos", "last_fetched_at", "last_published", stale.alias("stale"))
 

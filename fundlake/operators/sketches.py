@@ -68,7 +68,9 @@ def heavy_hitter_mentions(news: DataFrame, min_share: float = HEAVY_HITTER_SHARE
     this cardinality); the total is a scalar subquery over the same scan.
     """
     mentions = news.select(F.explode("ticker_sentiment").alias("m")).select(F.col("m.ticker").alias("ticker"))
-    counts = mentions.groupBy("ticker").agg(F.count(F.lit(1)).alias("approx_mentions"))
+    counts = mentions.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("approx_mentions")
+    )
     total = mentions.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("approx_mentions") >= F.lit(min_share) * total).select(
         "ticker", "approx_mentions", (F.col("approx_mentions") / total).alias("share")

@@ -50,16 +50,8 @@ def _sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _materialized(df: DataFrame, name: str) -> DataFrame:
-    """Compute a frame once into a Parquet table in the shared work folder and read it back.
-
-    The star reads the universe and both landings many times over; writing each
-    once keeps the plan small and cuts lineage, and a written table survives
-    the loss of an executor, unlike a cached copy.
-    """
-    spark = df.sparkSession
-    path = storage.new_work_dir(spark, name)
-    storage.write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Compute a frame once; the star reads the universe and both landings many times over."""
+    return storage.materialize(df, name)
 
 
 class _BuiltStar:

@@ -140,3 +140,15 @@ def read_partitioned_by_ticker(
 def write_table(df: DataFrame, path: str) -> None:
     """Write a whole table, replacing what was at ``path``."""
     df.write.mode("overwrite").parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage like a reliable checkpoint, but stores columnar data and
+    computes the frame only once; a lost executor does not lose the result.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
