@@ -78,6 +78,17 @@ def statement_landing_rows(lines: DataFrame) -> DataFrame:
     return landing_rows_from_cells(latest_fetch_cells(lines))
 
 
+def wide_financials(landing: DataFrame, metrics: list[str]) -> DataFrame:
+    """One column per named metric, read from the landing's metric map.
+
+    The metric list is given, so the wide frame has a fixed schema and needs no
+    pivot (and no extra pass to discover metric names).
+    """
+    return landing.select(
+        "ticker", "report_date", *[F.col("metrics").getItem(m).alias(m) for m in metrics], "duplicated"
+    )
+
+
 def report_metrics(landing: DataFrame) -> DataFrame:
     """Project landed rows onto the five money columns of the report dimension.
 

@@ -161,3 +161,9 @@ def test_cell_quarantine_reasons(spark):
     )
     got = {(r.metric, r.reason, r.n_rows) for r in st.statement_cell_quarantine(lines).collect()}
     assert got == {("m2", "not_finite", 2), ("m3", "not_finite", 1), ("m4", "conflict", 2), ("m5", None, 1), ("m6", "conflict", 2)}
+
+
+def test_wide_financials_keep_named_metrics(spark):
+    lines = statement_rows(spark, [("A", "Total Revenue", Q1, 100.0, F1), ("A", "EBIT", Q1, 7.0, F1)])
+    row = st.wide_financials(st.statement_landing_rows(lines), ["EBIT", "Total Revenue", "Net Income"]).first()
+    assert (row["EBIT"], row["Total Revenue"], row["Net Income"], row["duplicated"]) == (7.0, 100.0, None, False)
