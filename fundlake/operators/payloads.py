@@ -29,9 +29,16 @@ SCORE_NUMBER_PATTERN = (
 )
 
 
+# A body holding one JSON object or array: the text after the value must be
+# blank, which the lenient parser alone does not check.
+ONE_CONTAINER_PATTERN = r"(?s)^\s*(\{.*\}|\[.*\])\s*$"
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when usable) and ``n_articles`` to each payload row."""
-    v = F.expr("try_parse_json(payload)")
+    parsed = F.expr("try_parse_json(payload)")
+    starts_container = F.col("payload").rlike(r"^\s*[\[{]")
+    v = F.when(~starts_container | F.col("payload").rlike(ONE_CONTAINER_PATTERN), parsed)
     feed_type = F.expr("schema_of_variant(variant_get(try_parse_json(payload), '$.feed'))")
     n_articles = F.expr("array_size(try_variant_get(try_parse_json(payload), '$.feed', 'array<variant>'))")
     reason = (

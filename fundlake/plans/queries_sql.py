@@ -44,7 +44,7 @@ universe AS (
   SELECT ticker, CAST(row_number() OVER (ORDER BY k) - 1 AS BIGINT) AS universe_pos FROM first_seen
 )"""
 
-_NEWS_LANDING = r"""
+_FEED_LANDING = r"""
 news_latest AS (
   SELECT ticker, fetch_id FROM (
     SELECT ticker, fetch_id,
@@ -58,14 +58,19 @@ news_landing AS (
     FROM news_feed n JOIN news_latest l ON n.ticker = l.ticker AND n.fetch_id = l.fetch_id
     WHERE n.feed_pos BETWEEN 0 AND 9)
   WHERE rn = 1
-),
+)"""
+
+
+def _scores_from(landing: str) -> str:
+    """Usable 32-bit scores, per-ticker sums and sentiment figures over a landing table."""
+    return r"""
 scores AS (
   SELECT ticker, feed_pos, score FROM (
     SELECT ticker, feed_pos,
            CASE WHEN regexp_full_match(regexp_replace(overall_sentiment_score, '^\s+|\s+$', '', 'g'),
                                        '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN TRY_CAST(regexp_replace(overall_sentiment_score, '^\s+|\s+$', '', 'g') AS FLOAT) END AS score
-    FROM news_landing)
+    FROM LANDING)
   WHERE score IS NOT NULL AND isfinite(score)
 ),
 sums AS (
@@ -73,6 +78,51 @@ sums AS (
 ),
 averages AS (
   SELECT ticker, sentiment_sum / 10.0 AS average_sentiment FROM sums
+)""".replace("LANDING", landing)
+
+
+_NEWS_LANDING = _FEED_LANDING + "," + _scores_from("news_landing")
+
+# Raw responses: usable ones (a JSON object whose feed is a non-empty array),
+# with bare-number scores quoted so their literal text survives parsing.
+_PAYLOADS = r"""
+usable_payloads AS (
+  SELECT fetch_id, ticker, fetched_at,
+         regexp_replace(payload, '("overall_sentiment_score"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)',
+                        '\1"\2"', 'g') AS quoted
+  FROM news_payloads
+  WHERE json_valid(payload) AND json_type(payload, '$.feed') = 'ARRAY' AND json_array_length(payload, '$.feed') > 0
+),
+payload_items AS (
+  SELECT fetch_id, ticker, fetched_at, unnest(items) AS a, generate_subscripts(items, 1) - 1 AS feed_pos
+  FROM (SELECT *, json_extract(quoted, '$.feed[*]') AS items FROM usable_payloads)
+),
+payload_rows AS (
+  SELECT ticker, CAST(feed_pos AS INTEGER) AS feed_pos, fetch_id, fetched_at,
+         s.title, s.url, s.time_published, s.authors, s.summary, s.source, s.category_within_source,
+         s.source_domain, s.topics, s.overall_sentiment_score, s.overall_sentiment_label, s.ticker_sentiment
+  FROM (SELECT *, json_transform(a, '{"title":"VARCHAR","url":"VARCHAR","time_published":"VARCHAR",
+          "authors":["VARCHAR"],"summary":"VARCHAR","source":"VARCHAR","category_within_source":"VARCHAR",
+          "source_domain":"VARCHAR","topics":[{"topic":"VARCHAR","relevance_score":"VARCHAR"}],
+          "overall_sentiment_score":"VARCHAR","overall_sentiment_label":"VARCHAR",
+          "ticker_sentiment":[{"ticker":"VARCHAR","relevance_score":"VARCHAR","ticker_sentiment_score":"VARCHAR",
+                               "ticker_sentiment_label":"VARCHAR"}]}') AS s
+        FROM payload_items)
+),
+payload_latest AS (
+  SELECT ticker, fetch_id FROM (
+    SELECT ticker, fetch_id, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM usable_payloads)
+  WHERE rn = 1
+),
+merged_landing AS (
+  SELECT ticker, feed_pos, fetch_id, fetched_at, title, url, time_published, authors, summary, source,
+         category_within_source, source_domain, topics, overall_sentiment_score, overall_sentiment_label,
+         ticker_sentiment
+  FROM news_landing WHERE ticker NOT IN (SELECT ticker FROM payload_latest)
+  UNION ALL
+  SELECT r.* FROM payload_rows r JOIN payload_latest l ON l.ticker = r.ticker AND l.fetch_id = r.fetch_id
+  WHERE r.feed_pos < 10
 )"""
 
 _STATEMENT_LANDING = r"""
@@ -558,3 +608,17 @@ SELECT ticker, fetched_at AS valid_from,
        average_sentiment,
        lead(fetched_at) OVER (PARTITION BY ticker ORDER BY fetched_at, fetch_id) IS NULL AS is_current
 FROM starts"""
+
+
+# ---------------------------------------------------------------- raw payloads
+
+PAYLOAD_ARTICLES_SQL = _with(_PAYLOADS) + """
+SELECT fetch_id, ticker, fetched_at, CAST(feed_pos AS INTEGER) AS feed_pos, title, url, time_published,
+       overall_sentiment_score
+FROM payload_rows"""
+
+NEWS_PAYLOAD_LANDING_SQL = _with(_FEED_LANDING, _PAYLOADS) + "SELECT * FROM merged_landing"
+
+_REFRESHED_STAR = (_UNIVERSE, _FEED_LANDING, _PAYLOADS, _scores_from("merged_landing"), _STATEMENT_LANDING, _STAR)
+
+STAR_SNAPSHOT_REFRESH_SQL = _with(*_REFRESHED_STAR) + "SELECT * FROM star_join"
