@@ -335,20 +335,34 @@ def tickers_without_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.tickers_without_reports(_universe(spark, data_dir), tables.statement_lines(spark, data_dir))
 
 
+def _no_sentiment(spark: SparkSession, data_dir: str, universe: DataFrame) -> DataFrame:
+    return quality.tickers_without_sentiment(universe, _sums(spark, data_dir))
+
+
+def _skipped(spark: SparkSession, data_dir: str, universe: DataFrame) -> DataFrame:
+    no_reports = quality.tickers_without_reports(universe, tables.statement_lines(spark, data_dir))
+    return quality.skipped_tickers(_no_sentiment(spark, data_dir, universe), no_reports)
+
+
+def _eligible(spark: SparkSession, data_dir: str, universe: DataFrame) -> DataFrame:
+    return quality.eligible_tickers(universe, _skipped(spark, data_dir, universe))
+
+
 def tickers_without_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).no_sentiment
+    return _no_sentiment(spark, data_dir, _universe(spark, data_dir))
 
 
 def skipped_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).skipped
+    return _skipped(spark, data_dir, _universe(spark, data_dir))
 
 
 def eligible_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).eligible
+    return _eligible(spark, data_dir, _universe(spark, data_dir))
 
 
 def incomplete_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).incomplete
+    universe = _materialized(_universe(spark, data_dir), "universe")
+    return quality.incomplete_tickers(_eligible(spark, data_dir, universe), _statement_landing(spark, data_dir))
 
 
 def exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,8 +390,8 @@ def universe_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = _star(spark, data_dir)
-    return enrich_op(star.eligible, tables.company_profiles(spark, data_dir))
+    eligible = _eligible(spark, data_dir, _universe(spark, data_dir))
+    return enrich_op(eligible, tables.company_profiles(spark, data_dir))
 
 
 def dim_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
