@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundlake.operators import graph, learning, news as news_ops, payloads as payload_ops
 from fundlake.operators import quality, sketches, statements as stmt_ops, views

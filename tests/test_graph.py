@@ -1,5 +1,3 @@
-import itertools
-
 import numpy as np
 
 from fundlake.operators import graph
@@ -60,4 +58,3 @@ def test_pagerank_matches_dense_solution(spark):
     for node, i in idx.items():
         assert abs(got[node] - exact[i]) <= 1e-3 * exact[i]
     assert abs(sum(got.values()) - 1.0) < 1e-6
-    assert list(itertools.islice(got, 1))
