@@ -98,3 +98,16 @@ def test_landing_overwrites_only_landed_tickers(spark, tiny, scratch):
     after = {r.ticker: r.n for r in lake.read_news_landing(spark, paths).groupBy("ticker").agg(F.count("*").alias("n")).collect()}
     assert after[one] == 1
     assert {t: n for t, n in after.items() if t != one} == {t: n for t, n in before.items() if t != one}
+
+
+def test_a_star_failing_its_audits_is_not_published(spark, tiny, scratch):
+    import dataclasses
+
+    import pytest
+
+    paths = lake.build_lake(spark, tiny, scratch)
+    star = lake.star_from_landings(spark, tiny, paths)
+    doubled = dataclasses.replace(star, dim_ticker=star.dim_ticker.unionByName(star.dim_ticker))
+    with pytest.raises(lake.AuditFailed):
+        lake.write_and_publish_star(spark, doubled, paths, "damaged")
+    assert lake.published_snapshot(spark, paths) == "build"
