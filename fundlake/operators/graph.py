@@ -62,22 +62,32 @@ def _directed_edges(pairs: DataFrame) -> DataFrame:
 def co_mention_components(pairs: DataFrame) -> DataFrame:
     """Connected components of the pair graph, labelled by their smallest ticker.
 
-    Min-label propagation: every round each node takes the smallest label among
-    itself and its neighbours, until no label changes. Rounds needed grow with
-    the graph's diameter; each round is one join and one grouped minimum.
+    Min-label propagation: every round each node takes the smallest label
+    among itself and its neighbours (edges carry a self-loop, so a round reads
+    the previous labels once and the lazy plan grows linearly). After a few
+    rounds the labels are written out and each node also takes the label of
+    its label -- every label is a node of the same component and never larger
+    than the node -- which shortcuts long paths the way path compression does.
+    Rounds repeat until no label changes.
     """
     edges = materialize(_directed_edges(pairs).select("src", "dst"), "graph-edges")
-    labels = materialize(
-        edges.select(F.col("src").alias("ticker")).distinct().withColumn("component", F.col("ticker")), "graph-labels"
-    )
+    nodes = edges.select(F.col("src").alias("ticker")).distinct()
+    with_self = edges.unionByName(nodes.select(F.col("ticker").alias("src"), F.col("ticker").alias("dst")))
+    labels = materialize(nodes.withColumn("component", F.col("ticker")), "graph-labels")
     while True:
         current = labels
         for _ in range(ROUNDS_PER_CHECKPOINT):
-            offers = edges.join(current.withColumnRenamed("ticker", "src"), "src").select(
-                F.col("dst").alias("ticker"), "component"
+            current = (
+                with_self.join(current.withColumnRenamed("ticker", "src"), "src")
+                .groupBy(F.col("dst").alias("ticker"))
+                .agg(F.min("component").alias("component"))
             )
-            current = current.unionByName(offers).groupBy("ticker").agg(F.min("component").alias("component"))
         current = materialize(current, "graph-labels")
+        hop = current.select(F.col("ticker").alias("component"), F.col("component").alias("_next"))
+        current = materialize(
+            current.join(hop, "component").select("ticker", F.least("component", "_next").alias("component")),
+            "graph-labels",
+        )
         changed = current.join(labels.withColumnRenamed("component", "_old"), "ticker").where(
             F.col("component") != F.col("_old")
         )
