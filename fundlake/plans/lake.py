@@ -291,6 +291,30 @@ def star_from_landings(spark: SparkSession, data_dir: str, paths: LakePaths) ->
     )
 
 
+def publish_from_landings(spark: SparkSession, data_dir: str, paths: LakePaths, snapshot_id: str) -> None:
+    """Build, audit and publish a snapshot from the current landings.
+
+    The landings are read several times while the snapshot is built; they are
+    cached for that span (recomputed from storage if an executor is lost) and
+    released afterwards.
+    """
+    held = [read_universe(spark, paths), read_statement_landing(spark, paths), read_news_landing(spark, paths)]
+    star = build_star(
+        StarInputs(
+            universe=held[0].cache(),
+            statement_landing=held[1].cache(),
+            news_landing=held[2].cache(),
+            profiles=tables.company_profiles(spark, data_dir),
+            statement_lines=tables.statement_lines(spark, data_dir),
+        )
+    )
+    try:
+        write_and_publish_star(spark, star, paths, snapshot_id)
+    finally:
+        for df in held:
+            df.unpersist()
+
+
 def _step(spark: SparkSession, paths: LakePaths, run_id: str, name: str, action) -> None:
     """Run one pipeline step unless a previous run already completed it."""
     marker = paths.step_marker(run_id, name)
@@ -316,7 +340,7 @@ def build_lake(spark: SparkSession, data_dir: str, root: str, snapshot_id: str =
             lambda: _step(spark, paths, run, "news", lambda: land_news(spark, tables.news_feed(spark, data_dir), paths, universe)),
         ]
     )
-    _step(spark, paths, run, "star", lambda: write_and_publish_star(spark, star_from_landings(spark, data_dir, paths), paths, snapshot_id))
+    _step(spark, paths, run, "star", lambda: publish_from_landings(spark, data_dir, paths, snapshot_id))
     return paths
 
 
@@ -331,5 +355,5 @@ def refresh_lake(spark: SparkSession, data_dir: str, root: str, snapshot_id: str
         build_lake(spark, data_dir, root)
     run = f"refresh-{snapshot_id}"
     _step(spark, paths, run, "payloads", lambda: land_payloads(spark, tables.news_payloads(spark, data_dir), paths))
-    _step(spark, paths, run, "star", lambda: write_and_publish_star(spark, star_from_landings(spark, data_dir, paths), paths, snapshot_id))
+    _step(spark, paths, run, "star", lambda: publish_from_landings(spark, data_dir, paths, snapshot_id))
     return paths
