@@ -174,46 +174,57 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable 32-bit scores of the landed articles (latest fetch, first ten), one row per article."""
     return news_ops.sentiment_scores(_news_landing(spark, data_dir))
 
 
 def sentiment_sum_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: number and sum of usable landed scores."""
     return _sums(spark, data_dir)
 
 
 def average_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's sentiment figure: the sum of its usable landed scores divided by ten."""
     return news_ops.average_sentiment(_sums(spark, data_dir))
 
 
 def mean_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's true mean of usable landed scores."""
     return news_ops.mean_sentiment(_sums(spark, data_dir))
 
 
 def top_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five universe tickers with the largest score sums, ties in universe order."""
     return views.top_sentiment(_universe(spark, data_dir), _sums(spark, data_dir))
 
 
 def sentiment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every universe ticker's sentiment figure, 0.0 when it has none."""
     return lookup_op(_universe(spark, data_dir), news_ops.average_sentiment(_sums(spark, data_dir)))
 
 
 def sentiment_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each sentiment label among each ticker's landed articles."""
     return news_ops.sentiment_label_mix(_news_landing(spark, data_dir))
 
 
 def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article count and mean usable score per news topic of the landed articles."""
     return news_ops.topic_sentiment(_news_landing(spark, data_dir))
 
 
 def ticker_mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relevance-weighted sentiment of every ticker mentioned inside landed articles."""
     return news_ops.ticker_mention_sentiment(_news_landing(spark, data_dir))
 
 
 def daily_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and publish day: distinct articles over all fetches, scored ones and their mean."""
     return news_ops.daily_ticker_sentiment(tables.news_feed(spark, data_dir))
 
 
 def sector_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and publish day: tickers with an article, scored articles and mean score."""
     return news_ops.sector_daily_sentiment(
         tables.news_feed(spark, data_dir), tables.company_profiles(spark, data_dir)
     )
@@ -223,54 +234,66 @@ def sector_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher host: distinct stories and tickers, first and last publish time."""
     return news_ops.source_coverage(tables.news_feed(spark, data_dir))
 
 
 def author_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: distinct stories and publishers."""
     return news_ops.author_coverage(tables.news_feed(spark, data_dir))
 
 
 def syndicated_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stories found in the feeds of two or more tickers."""
     return news_ops.syndicated_stories(tables.news_feed(spark, data_dir))
 
 
 def news_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed positions delivered more than once, for de-duplication."""
     return news_ops.news_duplicate_rows(tables.news_feed(spark, data_dir))
 
 
 def news_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh each universe ticker's news is, with a staleness flag."""
     return news_ops.news_freshness(_universe(spark, data_dir), tables.news_feed(spark, data_dir))
 
 
 def approx_distinct_stories_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct stories and publishers per sector, from mergeable sketches."""
     return sketches.approx_distinct_stories_by_sector(
         tables.news_feed(spark, data_dir), tables.company_profiles(spark, data_dir)
     )
 
 
 def sentiment_quantiles_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles and median of article scores per sector, from mergeable sketches."""
     return sketches.sentiment_quantiles_by_sector(
         tables.news_feed(spark, data_dir), tables.company_profiles(spark, data_dir)
     )
 
 
 def heavy_hitter_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers holding at least one percent of all ticker mentions."""
     return sketches.heavy_hitter_mentions(tables.news_feed(spark, data_dir))
 
 
 def co_mention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of tickers mentioned together in landed articles, with the number of such articles."""
     return graph.co_mention_pairs(_news_landing(spark, data_dir))
 
 
 def co_mention_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected clusters of the co-mention graph, labelled by their smallest ticker."""
     return graph.co_mention_components(co_mention_pairs(spark, data_dir))
 
 
 def co_mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of every ticker in the co-mention graph."""
     return graph.co_mention_pagerank(co_mention_pairs(spark, data_dir))
 
 
 def sentiment_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted sentiment labels of held-out articles from a model trained on earlier ones."""
     return learning.sentiment_label_classifier(tables.news_feed(spark, data_dir))
 
 
@@ -278,48 +301,59 @@ def sentiment_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed report row projected onto the five money columns of the report dimension."""
     return _reports(spark, data_dir)
 
 
 def latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's newest landed report with its revenue and net income."""
     return stmt_ops.latest_report(_reports(spark, data_dir))
 
 
 def top_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five universe companies with the largest latest quarterly revenue."""
     latest = stmt_ops.latest_report(_reports(spark, data_dir))
     return views.top_by_latest(_universe(spark, data_dir), latest, "total_revenue")
 
 
 def top_net_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five universe companies with the largest latest quarterly net income."""
     latest = stmt_ops.latest_report(_reports(spark, data_dir))
     return views.top_by_latest(_universe(spark, data_dir), latest, "net_income")
 
 
 def financials_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, standard deviation, min and max of every landed metric per ticker."""
     return stmt_ops.financials_describe(_statement_landing(spark, data_dir))
 
 
 def quarter_over_quarter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue growth and net income change against each ticker's previous report."""
     return stmt_ops.quarter_over_quarter_growth(_reports(spark, data_dir))
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and net income growth against the same month a year earlier."""
     return stmt_ops.year_over_year_growth(_reports(spark, data_dir))
 
 
 def trailing_twelve_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing four-quarter revenue and net income totals."""
     return stmt_ops.trailing_twelve_month_totals(_reports(spark, data_dir))
 
 
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement cells whose value changed between a ticker's last two fetches."""
     return stmt_ops.restatement_changes(tables.statement_lines(spark, data_dir))
 
 
 def statement_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw statement cells unusable as delivered: NULL, not finite or conflicting."""
     return stmt_ops.statement_cell_quarantine(tables.statement_lines(spark, data_dir))
 
 
 def earnings_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each held-out report is followed by higher net income."""
     return learning.earnings_direction_model(_reports(spark, data_dir), tables.news_feed(spark, data_dir))
 
 
@@ -327,10 +361,12 @@ def earnings_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tickers_without_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Universe tickers with no news in any fetch."""
     return quality.tickers_without_news(_universe(spark, data_dir), tables.news_feed(spark, data_dir))
 
 
 def tickers_without_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Universe tickers with no statements in any fetch."""
     return quality.tickers_without_reports(_universe(spark, data_dir), tables.statement_lines(spark, data_dir))
 
 
@@ -348,35 +384,43 @@ def _eligible(spark: SparkSession, data_dir: str, universe: DataFrame) -> DataFr
 
 
 def tickers_without_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Universe tickers with no usable landed score."""
     return _no_sentiment(spark, data_dir, _universe(spark, data_dir))
 
 
 def skipped_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skip list: universe tickers without sentiment or reports, one row per cause."""
     return _skipped(spark, data_dir, _universe(spark, data_dir))
 
 
 def eligible_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Universe tickers with both usable sentiment and statements."""
     return _eligible(spark, data_dir, _universe(spark, data_dir))
 
 
 def incomplete_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible tickers whose landed statements cannot load completely."""
     universe = _materialized(_universe(spark, data_dir), "universe")
     return quality.incomplete_tickers(_eligible(spark, data_dir, universe), _statement_landing(spark, data_dir))
 
 
 def exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every universe ticker left out of the star, with each reason that applies."""
     return _star(spark, data_dir).exclusions
 
 
 def excluded_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct tickers left out of the star."""
     return quality.excluded_tickers(_star(spark, data_dir).exclusions)
 
 
 def profile_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Universe tickers whose profile is missing or lacks a name or sector."""
     return quality.profile_gaps(_universe(spark, data_dir), tables.company_profiles(spark, data_dir))
 
 
 def universe_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers found in statements, news or profiles that are on no index page."""
     return quality.universe_orphans(
         _universe(spark, data_dir),
         tables.statement_lines(spark, data_dir),
@@ -389,19 +433,23 @@ def universe_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible tickers with a profile, with company name and sector."""
     eligible = _eligible(spark, data_dir, _universe(spark, data_dir))
     return enrich_op(eligible, tables.company_profiles(spark, data_dir))
 
 
 def dim_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company dimension of the star."""
     return _star(spark, data_dir).dim_ticker
 
 
 def dim_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report dimension of the star."""
     return _star(spark, data_dir).dim_report
 
 
 def fact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of the star, numbered in load order."""
     return _star(spark, data_dir).fact_analysis
 
 
@@ -412,40 +460,50 @@ def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table joined to both dimensions, one wide row per report."""
     return _served(spark, data_dir)
 
 
 def sentiment_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies per sector and their mean sentiment figure."""
     return views.sentiment_by_sector(_star(spark, data_dir).dim_ticker)
 
 
 def ticker_metrics_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served rows of the Technology and Energy sectors, sorted by sector, ticker and date."""
     return views.ticker_metrics_by_sector(_served(spark, data_dir))
 
 
 def gross_profit_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total gross profit per sector and calendar quarter."""
     return views.gross_profit_by_quarter(_served(spark, data_dir))
 
 
 def net_income_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total net income per sector and calendar quarter."""
     return views.net_income_by_quarter(_served(spark, data_dir))
 
 
 def sector_quarter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and quarter: companies, revenue, profit, net income and mean sentiment."""
     return views.sector_quarter_scorecard(_served(spark, data_dir))
 
 
 def sector_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's share of its sector's revenue per calendar quarter."""
     return views.sector_revenue_share(_served(spark, data_dir))
 
 
 def net_margin_rank_in_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies ranked within their sector by the net margin of their newest report."""
     return views.net_margin_rank_in_sector(_margins(spark, data_dir))
 
 
 def sentiment_earnings_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of sentiment figure and newest net margin, per sector and overall."""
     return views.sentiment_earnings_correlation(_margins(spark, data_dir))
 
 
 def ticker_financial_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies segmented into five k-means groups by margin, size and sentiment."""
     return learning.ticker_financial_clusters(_margins(spark, data_dir))
