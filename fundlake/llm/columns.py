@@ -28,6 +28,11 @@ def whole_text(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def text_key(text: str | Column = "text") -> Column:
+    """Fingerprint that exact copies of a text share; null counts as the empty text."""
+    return F.md5(whole_text(text).cast("binary"))
+
+
 def white_words(text: str | Column) -> Column:
     """Words between white space, in text order; an empty array for null."""
     return F.array_remove(F.split(whole_text(text), WHITE_SPACE), "")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.columns import let, whole_text
+from fundlake.llm.columns import let, text_key, whole_text
 
 WINDOW_WORDS = 10
 #: Characters between words: all of ASCII but digits and letters.
@@ -58,11 +58,6 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return long.union(short).distinct()
 
 
-def text_key(text: str | Column = "text") -> Column:
-    """Fingerprint of a text; null counts as empty."""
-    return F.md5(whole_text(text).cast("binary"))
-
-
 def find_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Verified hits per distinct text: ``text_key``, ``hits`` (ordered ``place, length``) and ``items``."""
     windows = benchmark_windows(benchmark).persist()

@@ -103,7 +103,7 @@ def train_language_filters(
                     seen.setdefault(lang, Counter()).update(dict(zip(found.tolist(), times.tolist())))
         for lang, counts in seen.items():
             grams = np.fromiter(counts.keys(), dtype=np.uint64, count=len(counts)).view(np.int64)
-            yield pd.DataFrame({"lang": lang, "gram": grams, "times": list(counts.values())})
+            yield pd.DataFrame({"lang": pd.Series([lang] * len(grams), dtype=object), "gram": grams, "times": list(counts.values())})
 
     counts = (
         sample.mapInPandas(count_ngrams, "lang string, gram long, times long")
