@@ -65,22 +65,27 @@ def match(word: str, trie: Node, edits: int = 1) -> tuple[float, int]:
     The states of the word's Levenshtein automaton, letters read and edits made,
     walk the trie together with its nodes; a state without a matching branch dies.
     """
-    states = {(0, trie)}
-    for made in range(edits + 1 if len(word) >= LEAST_FUZZY else 1):
-        best, edited = 0.0, set()
+    end = len(word)
+    states = [(0, trie)]
+    for made in range(edits + 1 if end >= LEAST_FUZZY else 1):
+        best, edited = 0.0, []
         for at, node in states:
             while node is not None:
                 if made == 0 or node.depth >= LEAST_FUZZY:
-                    best = max(best, node.beginning, node.word if at == len(word) else 0.0)
+                    best = max(best, node.beginning, node.word if at == end else 0.0)
                 if made < edits:
                     # One more edit: drop a letter of the word, or read another one from the trie.
-                    if at < len(word):
-                        edited.add((at + 1, node))
+                    if at < end:
+                        edited.append((at + 1, node))
+                    after, later = word[at : at + 1], word[at + 1 : at + 2]
                     for child in node.children.values():
-                        edited.add((at, child))
-                        if at < len(word):
-                            edited.add((at + 1, child))
-                node = node.children.get(word[at]) if at < len(word) else None
+                        # Without edits left, a state that can't read on is dead unless a term ends there.
+                        alive = made + 1 < edits or child.beginning or child.word
+                        if alive or after in child.children:
+                            edited.append((at, child))
+                        if after and (alive or later in child.children):
+                            edited.append((at + 1, child))
+                node = node.children.get(word[at]) if at < end else None
                 at += 1
         if best:
             return best, made
@@ -122,8 +127,7 @@ def features(text: str | None, matcher: Matcher) -> np.ndarray:
     if not hits:
         return out
     exact = fuzzy = strongest = dense = quoted = 0.0
-    pattern = re.compile("|".join(rf"(?<![^\W_]){re.escape(w)}(?![^\W_])" for w in sorted(hits)))
-    spots = [(m.start(), m.end(), *hits[m[0]]) for m in pattern.finditer(lowered)]
+    spots = [(m.start(), m.end(), *hits[m[0]]) for m in _WORD.finditer(lowered) if m[0] in hits]
     reach = 8 * WINDOW  # characters of about WINDOW words
     for i, (start, end, weight, edits) in enumerate(spots):
         before, after = _QUOTES.search(lowered, max(0, start - reach), start), _QUOTES.search(lowered, end, end + reach)
