@@ -59,11 +59,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty work folder that exists."""
+    path = new_work_dir(spark, name)
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+    return path
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     """Atomically create a small marker file; False if it already exists.
 
-    File creation without overwrite is atomic on HDFS and object stores alike,
-    so a marker is a safe commit point for a multi-table write.
+    A marker is a safe commit point for a multi-table write where the store
+    creates a file without overwrite atomically, as HDFS does. An object store
+    without that guarantee needs one writer per lake.
     """
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
@@ -81,24 +95,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     return True
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    jvm = _jvm(spark)
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder (empty if it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)
