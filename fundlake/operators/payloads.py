@@ -1,8 +1,7 @@
 """Raw news API responses: validation, quarantine and article extraction.
 
 A response body is usable when it is one JSON object whose ``feed`` is a
-non-empty array. Validation uses Spark's variant parser; article fields are
-read with ``from_json``. A JSON number given as the overall score keeps its
+non-empty array. Bodies and articles are read with ``from_json``. A JSON number given as the overall score keeps its
 literal text: the number is quoted in the body before parsing, because the
 JSON reader would otherwise re-format it (``0.10`` would read back as ``0.1``).
 """
@@ -19,36 +18,39 @@ NOT_JSON = "not_json"
 NO_FEED = "no_feed"
 EMPTY_FEED = "empty_feed"
 
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField("feed", T.ArrayType(T.StructType(ARTICLE_FIELDS)))]
-)
-
 # An overall score given as a bare JSON number; group 2 is its literal text.
 SCORE_NUMBER_PATTERN = (
     r'("overall_sentiment_score"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 )
 
 
-# A body holding one JSON object or array: the text after the value must be
-# blank, which the lenient parser alone does not check.
-ONE_CONTAINER_PATTERN = r"(?s)^\s*(\{.*\}|\[.*\])\s*$"
+ARTICLE = T.StructType(ARTICLE_FIELDS)
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END = "~end~"
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``reason`` (NULL when usable) and ``n_articles`` to each payload row."""
-    parsed = F.expr("try_parse_json(payload)")
-    starts_container = F.col("payload").rlike(r"^\s*[\[{]")
-    v = F.when(~starts_container | F.col("payload").rlike(ONE_CONTAINER_PATTERN), parsed)
-    feed_type = F.expr("schema_of_variant(variant_get(try_parse_json(payload), '$.feed'))")
-    n_articles = F.expr("array_size(try_variant_get(try_parse_json(payload), '$.feed', 'array<variant>'))")
+    """Add ``reason`` (NULL when usable), ``n_articles`` and ``feed_texts`` to each payload row.
+
+    The body is parsed as the first of two array elements. Only one complete
+    value, with nothing after it, leaves the marker in second place. A key that
+    occurs twice has its last value. ``feed_texts`` holds each element of the
+    feed as text.
+    """
+    quoted = F.regexp_replace("payload", SCORE_NUMBER_PATTERN, '$1"$2"')
+    values = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',"{END}"]')), "array<string>", STRICT)
+    parsed = payloads.withColumn("_values", values)
+    whole = (F.size("_values") == 2) & (F.get("_values", F.lit(1)) == END)
+    is_object = F.col("payload").rlike(r"^\s*\{")
+    feed = F.when(whole & is_object, F.from_json(F.get("_values", F.lit(0)), "feed array<string>", STRICT)["feed"])
+    parsed = parsed.withColumn("feed_texts", feed)
+    n_articles = F.size("feed_texts")
     reason = (
-        F.when(v.isNull(), F.lit(NOT_JSON))
-        .when(n_articles.isNull() | ~feed_type.startswith("ARRAY"), F.lit(NO_FEED))
+        F.when(~F.coalesce(whole, F.lit(False)), F.lit(NOT_JSON))
+        .when(F.col("feed_texts").isNull(), F.lit(NO_FEED))
         .when(n_articles == 0, F.lit(EMPTY_FEED))
     )
-    return payloads.withColumn("reason", reason).withColumn(
-        "n_articles", F.when(reason.isNull(), n_articles)
-    )
+    return parsed.withColumn("reason", reason).withColumn("n_articles", F.when(F.col("reason").isNull(), n_articles)).drop("_values")
 
 
 def payload_quarantine(payloads: DataFrame) -> DataFrame:
@@ -57,24 +59,16 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("fetch_id", "ticker", "fetched_at", "reason")
 
 
-def _parsed_feed(payload) -> F.Column:
-    quoted = F.regexp_replace(payload, SCORE_NUMBER_PATTERN, '$1"$2"')
-    return F.from_json(quoted, PAYLOAD_SCHEMA).getField("feed")
-
-
 def payload_articles(payloads: DataFrame, cap: int | None = None) -> DataFrame:
     """One row per article of every usable payload, feed_pos its 0-based index.
 
-    With ``cap`` only the first ``cap`` articles are kept; the array is sliced
+    An element that is no object gives a row without values. With ``cap`` only the first ``cap`` articles are kept; the array is sliced
     before it is exploded, so dropped articles are never materialised.
     """
     usable = classify_payloads(payloads).where(F.col("reason").isNull())
-    feed = _parsed_feed(F.col("payload"))
-    if cap is not None:
-        feed = F.slice(feed, 1, cap)
-    exploded = usable.select(
-        "fetch_id", "ticker", "fetched_at", F.posexplode(feed).alias("feed_pos", "a")
-    )
+    feed = F.col("feed_texts") if cap is None else F.slice("feed_texts", 1, cap)
+    texts = usable.select("fetch_id", "ticker", "fetched_at", F.posexplode(feed).alias("feed_pos", "text"))
+    exploded = texts.withColumn("a", F.from_json("text", ARTICLE))
     return exploded.select(
         "fetch_id",
         "ticker",
@@ -92,9 +86,3 @@ def payload_landing_rows(payloads: DataFrame, cap: int = FEED_CAP) -> DataFrame:
     )
     chosen = payloads.join(latest, ["ticker", "fetch_id"], "left_semi")
     return payload_articles(chosen, cap=cap).select(*NEWS_LANDING_COLUMNS)
-
-
-def merge_landing(existing: DataFrame, replacement: DataFrame) -> DataFrame:
-    """The news landing after replacing, ticker by ticker, the tickers in ``replacement``."""
-    kept = existing.join(replacement.select("ticker").distinct(), "ticker", "left_anti")
-    return kept.select(*NEWS_LANDING_COLUMNS).unionByName(replacement.select(*NEWS_LANDING_COLUMNS))

@@ -42,3 +42,14 @@ def test_articles_keep_order_text_and_literal_scores(spark):
 def test_cap_slices_feed(spark):
     rows = pl.payload_articles(payloads(spark), cap=2).collect()
     assert sorted(r.feed_pos for r in rows) == [0, 1]
+
+
+def test_only_one_complete_value_is_json(spark):
+    bodies = {
+        1: '{"feed": []} {"feed": []}', 2: '{"feed": [{"title": "a"}]}}', 3: "123 abc", 4: '{"feed": [1]}, {"a": 1}',
+        5: None, 6: "[1]", 7: '{"a": 1, "a": 2, "feed": [{"title": "x"}, 7]}',
+    }
+    made = spark.createDataFrame([(i, "T", ts(2024, 1, 1), b) for i, b in bodies.items()], payloads(spark).schema)
+    got = {r.fetch_id: r.reason for r in pl.payload_quarantine(made).collect()}
+    assert got == {1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 5: "not_json", 6: "no_feed"}
+    assert [(r.feed_pos, r.title) for r in pl.payload_articles(made).orderBy("feed_pos").collect()] == [(0, "x"), (1, None)]
