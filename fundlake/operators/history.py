@@ -3,7 +3,7 @@
 Every fetch yields a figure (usable 32-bit scores of its first ten articles,
 summed and divided by ten). A new version starts at a ticker's first figured
 fetch and whenever the figure differs from the version in force. The history
-is kept together with the per-fetch figures, so a merge can place a late,
+is kept together with the scores of every fetch, so a merge can place a late,
 out-of-order fetch correctly: only tickers with new fetches are rebuilt, and
 their superseded versions are closed.
 """
@@ -19,12 +19,13 @@ from fundlake.operators.news import SENTIMENT_DIVISOR
 from fundlake.schemas import FEED_CAP
 from fundlake.sources import storage
 
-FETCH_FIGURES = T.StructType(
+FETCH_SCORES = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
         T.StructField("fetch_id", T.LongType()),
         T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("average_sentiment", T.DoubleType()),
+        T.StructField("feed_pos", T.IntegerType()),
+        T.StructField("score", T.FloatType()),
     ]
 )
 HISTORY = T.StructType(
@@ -38,15 +39,20 @@ HISTORY = T.StructType(
 )
 
 
-def fetch_figures(news: DataFrame) -> DataFrame:
-    """One row per fetch with at least one usable score among its first ten articles."""
+def fetch_scores(news: DataFrame) -> DataFrame:
+    """The usable scores among the first ten articles of every fetch, one row per feed position."""
     head = news.where((F.col("feed_pos") >= 0) & (F.col("feed_pos") < FEED_CAP)).dropDuplicates(
         ["fetch_id", "feed_pos"]
     )
-    scored = head.select(
-        "ticker", "fetch_id", "fetched_at", decimal_text_to_float(F.col("overall_sentiment_score")).alias("score")
-    ).where(F.col("score").isNotNull())
-    return scored.groupBy("ticker", "fetch_id", "fetched_at").agg(
+    score = decimal_text_to_float(F.col("overall_sentiment_score")).alias("score")
+    return head.select("ticker", "fetch_id", "fetched_at", F.col("feed_pos").cast("int").alias("feed_pos"), score).where(
+        F.col("score").isNotNull()
+    )
+
+
+def fetch_figures(scores: DataFrame) -> DataFrame:
+    """One figure per fetch from its ``fetch_scores``."""
+    return scores.groupBy("ticker", "fetch_id", "fetched_at").agg(
         (F.sum(F.col("score").cast("double")) / F.lit(SENTIMENT_DIVISOR)).alias("average_sentiment")
     )
 
@@ -70,7 +76,7 @@ def history_from_figures(figures: DataFrame) -> DataFrame:
 class SentimentHistory:
     """A history table under ``root``, rewritten as numbered versions.
 
-    Version ``v<n>`` holds two tables, ``figures`` and ``history``; it becomes
+    Version ``v<n>`` holds two tables, ``scores`` and ``history``; it becomes
     current when its commit marker exists, so readers never see a half-written merge.
     """
 
@@ -89,11 +95,11 @@ class SentimentHistory:
     def _read(self, version: int, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/v{version}/{name}")
 
-    def figures(self) -> DataFrame:
+    def scores(self) -> DataFrame:
         v = self.current_version()
         if v is None:
-            return self.spark.createDataFrame([], FETCH_FIGURES)
-        return self._read(v, "figures", FETCH_FIGURES)
+            return self.spark.createDataFrame([], FETCH_SCORES)
+        return self._read(v, "scores", FETCH_SCORES)
 
     def history(self) -> DataFrame:
         v = self.current_version()
@@ -102,21 +108,23 @@ class SentimentHistory:
         return self._read(v, "history", HISTORY)
 
     def merge(self, news: DataFrame) -> int:
-        """Merge the fetches in ``news`` and commit a new version; returns its number.
+        """Merge the articles in ``news`` and commit a new version; returns its number.
 
-        Tickers without new fetches keep their history rows as they are; the
-        others are rebuilt from all their fetch figures, which closes any
-        version a new fetch supersedes. Fetches already merged are ignored.
+        Tickers without new articles keep their history rows as they are; the
+        others are rebuilt from all their scores, which closes any version a new
+        fetch supersedes. A fetch can arrive in several deliveries: its figure
+        covers all its articles so far. Articles already merged are ignored.
         """
-        old_figures = self.figures()
-        incoming = fetch_figures(news).join(old_figures.select("fetch_id"), "fetch_id", "left_anti")
+        known = self.scores()
+        incoming = fetch_scores(news).join(known.select("fetch_id", "feed_pos"), ["fetch_id", "feed_pos"], "left_anti")
+        incoming = storage.materialize(incoming.select(*FETCH_SCORES.names), "incoming-scores")
         touched = incoming.select("ticker").distinct()
-        figures = old_figures.unionByName(incoming.select(*FETCH_FIGURES.names))
-        rebuilt = history_from_figures(figures.join(touched, "ticker", "left_semi"))
+        scores = known.unionByName(incoming)
+        rebuilt = history_from_figures(fetch_figures(scores.join(touched, "ticker", "left_semi")))
         kept = self.history().join(touched, "ticker", "left_anti")
         version = (self.current_version() or 0) + 1
         base = f"{self.root}/v{version}"
-        storage.write_table(figures, f"{base}/figures")
+        storage.write_table(scores, f"{base}/scores")
         storage.write_table(kept.unionByName(rebuilt.select(*HISTORY.names)), f"{base}/history")
         storage.write_marker(self.spark, f"{self.root}/_commits/{version}", str(version))
         return version
