@@ -1,13 +1,13 @@
 """Command line: run the lake jobs or a named query.
 
     python -m fundlake build   DATA_DIR LAKE_ROOT [--snapshot ID]
-    python -m fundlake refresh DATA_DIR LAKE_ROOT [--snapshot ID]
+    python -m fundlake refresh DATA_DIR LAKE_ROOT [--snapshot ID] [--land TABLE ...]
     python -m fundlake query   NAME DATA_DIR [--output PATH] [--show N]
     python -m fundlake list
 
 ``build`` lands the universe, statements and news and publishes the star;
-``refresh`` lands raw payloads over the news landing and publishes a new
-snapshot. ``query`` runs one named query and writes it as Parquet (or shows
+``refresh`` lands new raw data (payloads unless ``--land`` names others) over the
+landings and publishes a new snapshot. ``query`` runs one named query and writes it as Parquet (or shows
 its first rows).
 """
 
@@ -36,7 +36,9 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(job)
         p.add_argument("data_dir")
         p.add_argument("lake_root")
-        p.add_argument("--snapshot", default=job)
+        p.add_argument("--snapshot", default="build" if job == "build" else None)
+        if job == "refresh":
+            p.add_argument("--land", nargs="+", choices=lake.REFRESHABLE, default=["payloads"])
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("data_dir")
@@ -53,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
         paths = lake.build_lake(spark, args.data_dir, args.lake_root, snapshot_id=args.snapshot)
         print(f"published snapshot {lake.published_snapshot(spark, paths)} under {paths.root}")
     elif args.command == "refresh":
-        paths = lake.refresh_lake(spark, args.data_dir, args.lake_root, snapshot_id=args.snapshot)
+        paths = lake.refresh_lake(spark, args.data_dir, args.lake_root, args.snapshot, tuple(args.land))
         print(f"published snapshot {lake.published_snapshot(spark, paths)} under {paths.root}")
     else:
         df = named_queries()[args.name](spark, args.data_dir)

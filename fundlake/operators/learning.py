@@ -17,7 +17,8 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, St
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.scalars import decimal_text_to_double, quarter_start
+from fundlake.functions.scalars import decimal_text_to_double, published_date, quarter_start
+from fundlake.sources.storage import materialize
 
 LABEL_SPLIT = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
 N_SEGMENTS = 5
@@ -104,21 +105,31 @@ def ticker_financial_clusters(margins: DataFrame, k: int = N_SEGMENTS) -> DataFr
     vectors = VectorAssembler(inputCols=zcols, outputCol="features").transform(z)
     model = KMeans(k=k, seed=SEED, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = _nearest(z, centres, zcols)
-    for _ in range(100):
+    # A few numbers per company, read once per round.
+    held = materialize(z, "segment-features")
+    assigned = _nearest(held, centres, zcols)
+    while True:
         stats = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()
-        new_centres = list(centres)
-        for r in stats:
-            new_centres[r["cluster"]] = [float(r[c]) for c in zcols]
-        if new_centres == centres:
+        members = {r["cluster"]: [float(r[c]) for c in zcols] for r in stats}
+        renewed = [members.get(i, centres[i]) for i in range(k)]
+        empty = [i for i in range(k) if i not in members]
+        if empty:  # start them again at the companies farthest from their centres
+            far = assigned.orderBy(F.desc("distance"), "ticker").limit(len(empty)).filter("distance > 0").collect()
+            for i, row in zip(empty, far):
+                renewed[i] = [float(row[c]) for c in zcols]
+        moved = _nearest(held, renewed, zcols)
+        before = _nearest(held, centres, zcols).select(*held.columns, F.col("cluster").alias("was"))
+        settled = _nearest(before, renewed, zcols).filter("cluster != was").isEmpty()
+        centres, assigned = renewed, moved
+        if settled:
             break
-        centres = new_centres
-        assigned = _nearest(z, centres, zcols)
     return assigned.select("ticker", F.col("cluster").cast("int").alias("cluster"), "distance")
 
 
 def earnings_direction_examples(reports: DataFrame, news: DataFrame) -> DataFrame:
-    """One example per report that has a next report: features now, label = next net income rises.
+    """One example per usable report: features now, label = next net income rises.
+
+    The label is NULL while the next result is unknown.
 
     Features: revenue growth and net income change against the previous
     report, net margin, and the mean usable article score of the ticker's
@@ -134,9 +145,10 @@ def earnings_direction_examples(reports: DataFrame, news: DataFrame) -> DataFram
         F.lag("net_income").over(w).alias("prev_net_income"),
         F.lead("net_income").over(w).alias("next_net_income"),
     )
-    scored = news.select(
+    articles = news.select("fetch_id", "feed_pos", "ticker", "time_published", "overall_sentiment_score").distinct()
+    scored = articles.select(
         "ticker",
-        quarter_start(F.to_date(F.substring("time_published", 1, 8), "yyyyMMdd")).alias("quarter"),
+        quarter_start(published_date(F.col("time_published"))).alias("quarter"),
         decimal_text_to_double(F.col("overall_sentiment_score")).alias("score"),
     )
     quarterly = scored.groupBy("ticker", "quarter").agg(F.avg("score").alias("quarter_sentiment"))
@@ -144,8 +156,7 @@ def earnings_direction_examples(reports: DataFrame, news: DataFrame) -> DataFram
         quarterly, ["ticker", "quarter"], "left"
     )
     usable = joined.where(
-        F.col("next_net_income").isNotNull() & F.col("net_income").isNotNull() & F.col("total_revenue").isNotNull()
-        & (F.col("total_revenue") != 0)
+        F.col("net_income").isNotNull() & F.col("total_revenue").isNotNull() & (F.col("total_revenue") != 0)
     )
     return usable.select(
         "ticker",
@@ -167,15 +178,17 @@ def earnings_direction_model(reports: DataFrame, news: DataFrame, test_from: dt.
     """Fit a logistic model on earlier reports and score later ones.
 
     Returns (ticker, report_date, rises, probability_rise, predicted_rise) for
-    the held-out reports dated on or after ``test_from`` (default 2024-01-01).
+    the reports dated on or after ``test_from`` (default 2024-01-01), each
+    company's newest one included; there ``rises`` is NULL, as the next result
+    is not known yet.
     """
     examples = earnings_direction_examples(reports, news)
     cut = test_from or dt.date(2024, 1, 1)
     feats = ["revenue_growth", "income_change", "net_margin", "quarter_sentiment"]
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="skip")
-    train = assembler.transform(examples.where(F.col("report_date") < F.lit(cut)))
+    train = assembler.transform(examples.where((F.col("report_date") < F.lit(cut)) & F.col("label").isNotNull()))
     test = assembler.transform(examples.where(F.col("report_date") >= F.lit(cut)))
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, tol=1e-8, regParam=0.01).fit(train)
     scored = model.transform(test)
     return scored.select(
         "ticker",

@@ -72,9 +72,13 @@ def star_join(fact: DataFrame, reports: DataFrame, companies: DataFrame) -> Data
     )
 
 
+#: What the star reads of the landed news; article text stays where it is.
+STAR_NEWS_COLUMNS = ["ticker", "feed_pos", "overall_sentiment_score"]
+
+
 @dataclass
 class StarInputs:
-    """The inputs the star is built from."""
+    """The inputs the star is built from; ``news_landing`` needs the ``STAR_NEWS_COLUMNS`` only."""
 
     universe: DataFrame
     statement_landing: DataFrame

@@ -19,10 +19,11 @@ from fundlake.operators.ordering import number_rows
 # group 1 is the table body. Nested tables are not supported.
 CONSTITUENT_TABLE_PATTERN = (
     r"(?is)<table\b"
-    r"(?=[^>]*\bclass\s*=\s*[\"'][^\"']*wikitable)"
-    r"(?=[^>]*\bclass\s*=\s*[\"'][^\"']*sortable)"
+    r"(?=[^>]*\sclass\s*=\s*[\"'][^\"']*wikitable)"
+    r"(?=[^>]*\sclass\s*=\s*[\"'][^\"']*sortable)"
     r"[^>]*>(.*?)(?:</table\s*>|$)"
 )
+COMMENT_PATTERN = r"(?s)<!--.*?(?:-->|$)"
 ROW_SPLIT_PATTERN = r"(?i)<tr\b"
 HAS_DATA_CELL_PATTERN = r"(?i)<td\b"
 # Content of the first <td> of a row, up to its end tag or the next cell/row.
@@ -31,9 +32,8 @@ FIRST_DATA_CELL_PATTERN = r"(?is)<td\b[^>]*>(.*?)(?:</td\s*>|<td\b|<th\b|</tr\s*
 
 def constituent_candidates(pages: DataFrame) -> DataFrame:
     """One row per table row with a data cell: (page_id, row_pos, ticker)."""
-    tables = pages.select(
-        "page_id", F.regexp_extract("html", CONSTITUENT_TABLE_PATTERN, 1).alias("body")
-    )
+    shown = F.regexp_replace("html", COMMENT_PATTERN, "")
+    tables = pages.select("page_id", F.regexp_extract(shown, CONSTITUENT_TABLE_PATTERN, 1).alias("body"))
     rows = tables.select(
         "page_id", F.posexplode(F.split("body", ROW_SPLIT_PATTERN)).alias("row_pos", "row_html")
     ).where((F.col("row_pos") > 0) & F.col("row_html").rlike(HAS_DATA_CELL_PATTERN))

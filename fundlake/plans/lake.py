@@ -16,6 +16,7 @@ tables are written and audited, so readers never see a mix of two snapshots.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import news as news_ops
 from fundlake.operators import payloads as payload_ops
 from fundlake.operators import quality
-from fundlake.operators.star import Star, StarInputs, build_star, fact_analysis
+from fundlake.operators.star import STAR_NEWS_COLUMNS, Star, StarInputs, build_star, fact_analysis
 from fundlake.operators.star import dim_report as dim_report_op
 from fundlake.operators.statements import statement_landing_rows
 from fundlake.operators.universe import universe_from_pages
@@ -298,7 +299,8 @@ def publish_from_landings(spark: SparkSession, data_dir: str, paths: LakePaths,
     cached for that span (recomputed from storage if an executor is lost) and
     released afterwards.
     """
-    held = [read_universe(spark, paths), read_statement_landing(spark, paths), read_news_landing(spark, paths)]
+    scores = read_news_landing(spark, paths).select(*STAR_NEWS_COLUMNS)
+    held = [read_universe(spark, paths), read_statement_landing(spark, paths), scores]
     star = build_star(
         StarInputs(
             universe=held[0].cache(),
@@ -344,16 +346,35 @@ def build_lake(spark: SparkSession, data_dir: str, root: str, snapshot_id: str =
     return paths
 
 
-def refresh_lake(spark: SparkSession, data_dir: str, root: str, snapshot_id: str = "refresh") -> LakePaths:
-    """Land new raw payloads over the existing news landing and publish a rebuilt star.
+#: Raw tables a refresh can land again.
+REFRESHABLE = ("pages", "statements", "news", "payloads")
 
-    Builds the initial lake first if the root holds none. Only tickers with a
-    usable payload are re-landed; the new snapshot becomes current atomically.
+
+def refresh_lake(
+    spark: SparkSession, data_dir: str, root: str, snapshot_id: str | None = None, land: tuple[str, ...] = ("payloads",)
+) -> LakePaths:
+    """Land new raw data over the existing landings and publish a rebuilt star.
+
+    Builds the initial lake first if the root holds none. ``land`` names the raw
+    tables of ``data_dir`` to take in; only tickers with usable new data are
+    landed again, and the new snapshot becomes current atomically. Every call is
+    a new refresh; pass the ``snapshot_id`` of a stopped one to resume it.
     """
+    if unknown := set(land) - set(REFRESHABLE):
+        raise ValueError(f"cannot refresh {sorted(unknown)}; choose from {REFRESHABLE}")
     paths = LakePaths(root)
     if published_snapshot(spark, paths) in (None, "empty"):
         build_lake(spark, data_dir, root)
+    snapshot_id = snapshot_id or f"refresh-{uuid.uuid4().hex[:12]}"
     run = f"refresh-{snapshot_id}"
-    _step(spark, paths, run, "payloads", lambda: land_payloads(spark, tables.news_payloads(spark, data_dir), paths))
+    if "pages" in land:
+        _step(spark, paths, run, "universe", lambda: land_universe(spark, tables.index_pages(spark, data_dir), paths))
+    universe = read_universe(spark, paths)
+    if "statements" in land:
+        _step(spark, paths, run, "statements", lambda: land_statements(spark, tables.statement_lines(spark, data_dir), paths, universe))
+    if "news" in land:
+        _step(spark, paths, run, "news", lambda: land_news(spark, tables.news_feed(spark, data_dir), paths, universe))
+    if "payloads" in land:
+        _step(spark, paths, run, "payloads", lambda: land_payloads(spark, tables.news_payloads(spark, data_dir), paths))
     _step(spark, paths, run, "star", lambda: publish_from_landings(spark, data_dir, paths, snapshot_id))
     return paths

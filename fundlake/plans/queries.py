@@ -1,10 +1,10 @@
 """Named queries over a data directory of raw tables.
 
-Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame. The
-analytic queries are computed straight from the raw tables (the landing rows
-are derived in the same plan); the landing and publishing jobs write to a new
-folder under the session's checkpoint folder and return what they wrote, read
-back from storage.
+Every function takes ``(spark, data_dir)`` and returns a DataFrame. Most analytic
+queries are lazy plans straight over the raw tables. Queries over the star write
+its small tables once, while they are being built, and the landing and publishing
+jobs write to a new folder under the session's checkpoint folder and return what
+they wrote, read back from storage.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.operators import graph, learning, news as news_ops, payloads as payload_ops
 from fundlake.operators import quality, sketches, statements as stmt_ops, views
 from fundlake.operators import star as star_ops
-from fundlake.operators.star import StarInputs, build_star, company_enrich as enrich_op
+from fundlake.operators.star import STAR_NEWS_COLUMNS, StarInputs, build_star, company_enrich as enrich_op
 from fundlake.operators.star import sentiment_lookup as lookup_op
 from fundlake.operators.universe import universe_from_pages
 from fundlake.plans import lake
@@ -65,7 +65,7 @@ class _BuiltStar:
         self.inputs = StarInputs(
             universe=_materialized(_universe(spark, data_dir), "universe"),
             statement_landing=_materialized(_statement_landing(spark, data_dir), "statement-landing"),
-            news_landing=_materialized(_news_landing(spark, data_dir), "news-landing"),
+            news_landing=_materialized(_news_landing(spark, data_dir).select(*STAR_NEWS_COLUMNS), "news-scores"),
             profiles=tables.company_profiles(spark, data_dir),
             statement_lines=tables.statement_lines(spark, data_dir),
         )
