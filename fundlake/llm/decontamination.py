@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from fundlake.llm.columns import let, text_key, whole_text
 
 WINDOW_WORDS = 10
-#: Characters between words: all of ASCII but digits and letters.
+#: Characters between words: all of ASCII but digits and lower-case letters.
 BETWEEN = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
-ANY_BETWEEN = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]*"
-WORD = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
+#: The same for texts as they are written, with upper-case letters in words.
+ANY_BETWEEN = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]*"
+WORD = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 #: Windows up to which the hash set is broadcast; beyond, Spark picks the join.
 BROADCAST_WINDOWS = 2_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
