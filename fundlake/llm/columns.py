@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: White space that separates words: space and the control characters 9 to 13.
@@ -14,6 +14,21 @@ WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 FOLDS = 5
 
 
+#: Texts that reach a Python worker at once; whole texts can be long.
+BATCH_TEXTS = 500
+
+
+def small_batches() -> None:
+    """Bound the memory of Python workers: texts come to them in small Arrow batches.
+
+    Lowers the session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` where it
+    is above ``BATCH_TEXTS``.
+    """
+    conf, name = SparkSession.active().conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_TEXTS:
+        conf.set(name, str(BATCH_TEXTS))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

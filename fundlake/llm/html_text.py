@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.columns import bounded_sample
+from fundlake.llm.columns import bounded_sample, small_batches
 
 SAMPLE_PAGES = 2_000
 #: Elements whose content is never shown as text.
@@ -157,6 +157,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 def extracted(page: str | Column, weights: dict[str, float]) -> Column:
     """The main text of an html column; empty for null and for pages without any."""
+    small_batches()
 
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.columns import bounded_sample, held_out
+from fundlake.llm.columns import bounded_sample, held_out, small_batches
 
 UNDETERMINED = "und"
 #: Languages per 64-bit mask word; the sign bit stays free.
@@ -188,6 +188,7 @@ def language_of(text: str | Column, model: LanguageFilters) -> Column:
     ``language`` is ``und`` for null texts and texts without a letter; equal
     scores go to the first language by name.
     """
+    small_batches()
 
     @F.pandas_udf("language string, score double, coverage double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

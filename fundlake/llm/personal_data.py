@@ -11,13 +11,14 @@ a higher one removed.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.columns import text_key
+from fundlake.llm.columns import small_batches, text_key
 from fundlake.sources.storage import materialize
 
 #: Kinds of spans in the order in which equal starts are listed.
@@ -79,6 +80,7 @@ def find_entities(text: str | None) -> list[tuple[int, int, int]]:
 
 def entity_spans(text: str | Column = "text") -> Column:
     """The spans of ``find_entities`` as an array column; empty for null."""
+    small_batches()
 
     @F.pandas_udf(SPANS)
     def find(texts: pd.Series) -> pd.Series:
@@ -95,8 +97,9 @@ def _neighbourhoods(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             spans = find_entities(text)
             if not spans:
                 continue
-            # Near copies mostly share their lexically last long word, so they count about once.
-            sign = max(_TERM.findall(text), key=lambda word: (len(word), word), default="")
+            # Near copies mostly share their lowest pair of words by hash, so they count about once.
+            words = _TERM.findall(text)
+            sign = str(min((zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=0))
             for start, _, end in spans:
                 # Words are short; a bounded stretch of text holds the neighbours.
                 before = _TERM.findall(text, max(0, start - 40 * NEIGHBOURS), start)[-NEIGHBOURS:]

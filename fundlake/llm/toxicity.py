@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.columns import bounded_sample, held_out
+from fundlake.llm.columns import bounded_sample, held_out, small_batches
 
 SAMPLE_DOCUMENTS = 20_000
 #: Terms of the lexicon at most, the most telling first.
@@ -226,6 +226,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
 
 def toxicity_of(text: str | Column, model: ToxicityModel) -> Column:
     """Probability that a text is toxic; null counts as the empty text."""
+    small_batches()
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
