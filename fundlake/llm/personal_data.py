@@ -11,7 +11,6 @@ a higher one removed.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -97,9 +96,8 @@ def _neighbourhoods(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             spans = find_entities(text)
             if not spans:
                 continue
-            # Near copies mostly share their lowest pair of words by hash, so they count about once.
-            words = _TERM.findall(text)
-            sign = str(min((zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=0))
+            # Near copies, and texts around one shared passage, mostly have the same longest word.
+            sign = max(_TERM.findall(text), key=lambda word: (len(word), word), default="")
             for start, _, end in spans:
                 # Words are short; a bounded stretch of text holds the neighbours.
                 before = _TERM.findall(text, max(0, start - 40 * NEIGHBOURS), start)[-NEIGHBOURS:]

@@ -49,9 +49,9 @@ def test_masking_leaves_clean_texts_alone(spark):
 
 def test_a_term_that_stands_only_next_to_an_entity_is_found(spark):
     around = [prose(i, 40) for i in range(40)]
-    told = [f"{text} kingfisher boss@example.com {prose(1000 + i, 40)}" for i, text in enumerate(around[:8])]
+    told = [f"{text} heron boss@example.com {prose(1000 + i, 40)}" for i, text in enumerate(around[:8])]
     rest = [f"{text} common {prose(2000 + i, 30)}" for i, text in enumerate(around[8:])]
     found = pd_.revealing_terms(documents(spark, told + rest)).filter(F.col("disclosure") >= pd_.REMOVE_FROM).collect()
-    assert "kingfisher" in {r.term for r in found} and "common" not in {r.term for r in found}
+    assert "heron" in {r.term for r in found} and "common" not in {r.term for r in found}
     masked = pd_.mask_personal_data(documents(spark, told + rest)).collect()
-    assert not any("kingfisher" in r.text or "@" in r.text for r in masked)
+    assert not any("heron" in r.text or "@" in r.text for r in masked)
