@@ -143,28 +143,29 @@ def revealing_terms(documents: DataFrame, support: float = LEAST_SUPPORT) -> Dat
 def _text_terms(documents: DataFrame) -> DataFrame:
     """``text_key, term``: the distinct terms of every document."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("(\\p{L}{3,})"), F.lit(1)))
-    return documents.select(text_key().alias("text_key"), F.explode(words).alias("term"))
+    # The key is computed below the explode: once a text, not once a term.
+    return documents.select(text_key().alias("text_key"), words.alias("words")).select("text_key", F.explode("words").alias("term"))
 
 
-def term_spans(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """``text_key, more``: spans of the revealing terms, for each distinct text that has any."""
-    holders = _text_terms(documents).distinct().join(terms, "term").groupBy("text_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms")
-    )
+def revealed_in(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """``text_key, rates``: disclosure by revealing term, for each distinct text that has any."""
+    held = _text_terms(documents).join(terms, "term").groupBy("text_key")
+    return held.agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("rates"))
+
+
+def term_spans(text: Column, rates: Column) -> Column:
+    """Spans of the terms in ``rates`` as an array column; empty for null."""
 
     @F.pandas_udf(SPANS)
     def find(texts: pd.Series, known: pd.Series) -> pd.Series:
         found = []
         for text, rates in zip(texts, known):
-            rates = dict(rates)
-            spans = ((m.start(), rates.get(m[0].lower()), m.end()) for m in _TERM.finditer(text))
+            rates = dict(rates) if rates is not None else {}
+            spans = ((m.start(), rates.get(m[0].lower()), m.end()) for m in _TERM.finditer(text)) if rates else ()
             found.append([{"start": s, "kind": 5 if r >= REMOVE_FROM else 4, "end": e} for s, r, e in spans if r is not None])
         return pd.Series(found)
 
-    texts = documents.select(text_key().alias("text_key"), "text").join(holders, "text_key")
-    return texts.groupBy("text_key").agg(F.first("text").alias("text"), F.first("terms").alias("terms")).select(
-        "text_key", find("text", "terms").alias("more")
-    )
+    return find(text, rates)
 
 
 def with_personal_spans(documents: DataFrame) -> DataFrame:
@@ -173,12 +174,13 @@ def with_personal_spans(documents: DataFrame) -> DataFrame:
     Null texts have no spans; repeated rows each keep their row.
     """
     terms = materialize(revealing_terms(documents), "revealing")
-    found = documents.select(F.struct("*").alias("document"), entity_spans().alias("spans"))
+    rows = documents.select(F.struct("*").alias("document"))
+    text = F.col("document.text")
     if terms.isEmpty():
-        return found
-    more = materialize(term_spans(documents, terms), "term-spans")
-    return found.join(more, text_key("document.text") == F.col("text_key"), "left").select(
-        "document", F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast(SPANS)))).alias("spans")
+        return rows.select("document", entity_spans(text).alias("spans"))
+    revealed = materialize(revealed_in(documents, terms), "revealed")
+    return rows.join(revealed, text_key(text) == F.col("text_key"), "left").select(
+        "document", F.array_sort(F.concat(entity_spans(text), term_spans(text, F.col("rates")))).alias("spans")
     )
 
 

@@ -55,3 +55,15 @@ def test_a_term_that_stands_only_next_to_an_entity_is_found(spark):
     assert "heron" in {r.term for r in found} and "common" not in {r.term for r in found}
     masked = pd_.mask_personal_data(documents(spark, told + rest)).collect()
     assert not any("heron" in r.text or "@" in r.text for r in masked)
+
+
+def test_repeated_and_null_texts_keep_their_rows_beside_revealing_terms(spark):
+    told = [f"{prose(i, 40)} heron boss@example.com {prose(1000 + i, 40)}" for i in range(8)]
+    rest = [prose(2000 + i, 40) for i in range(32)]
+    found = pd_.with_personal_spans(documents(spark, told + told[:1] + rest + [None, ""])).collect()
+    assert len(found) == 8 + 1 + 32 + 2
+    heron = pd_.KINDS.index("remove")
+    for row in found:
+        text = row.document.text or ""
+        at = [s["start"] for s in row.spans if s["kind"] == heron and text[s["start"] : s["end"]] == "heron"]
+        assert at == ([text.index("heron")] if "heron" in text else [])
