@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators import graph, learning, news as news_ops, payloads as payload_ops
-from fundlake.operators import quality, sketches, statements as stmt_ops, views
+from fundlake.operators import prices, quality, sketches, statements as stmt_ops, views
 from fundlake.operators import star as star_ops
 from fundlake.operators.star import STAR_NEWS_COLUMNS, StarInputs, build_star, company_enrich as enrich_op
 from fundlake.operators.star import sentiment_lookup as lookup_op
@@ -507,3 +507,10 @@ def sentiment_earnings_correlation(spark: SparkSession, data_dir: str) -> DataFr
 def ticker_financial_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies segmented into five k-means groups by margin, size and sentiment."""
     return learning.ticker_financial_clusters(_margins(spark, data_dir))
+
+
+def share_price_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed daily share prices; unusable rows are written to a quarantine beside them."""
+    fetched = tables.read_table(spark, data_dir, tables.SHARE_PRICES)
+    _materialized(prices.price_quarantine(fetched), "price-quarantine")
+    return _materialized(prices.share_price_landing(fetched), "share-prices")

@@ -622,3 +622,12 @@ NEWS_PAYLOAD_LANDING_SQL = _with(_FEED_LANDING, _PAYLOADS) + "SELECT * FROM merg
 _REFRESHED_STAR = (_UNIVERSE, _FEED_LANDING, _PAYLOADS, _scores_from("merged_landing"), _STATEMENT_LANDING, _STAR)
 
 STAR_SNAPSHOT_REFRESH_SQL = _with(*_REFRESHED_STAR) + "SELECT * FROM star_join"
+
+SHARE_PRICE_LANDING_SQL = """
+SELECT ticker, trade_date, close, volume, fetched_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY ticker, trade_date ORDER BY fetched_at DESC NULLS LAST, close DESC, volume DESC NULLS LAST) AS rn
+  FROM share_prices
+  WHERE isfinite(close) AND close > 0)
+WHERE rn = 1
+"""

@@ -14,8 +14,9 @@ COMPANY_PROFILES = "company_profiles"
 STATEMENT_LINES = "statement_lines"
 NEWS_FEED = "news_feed"
 NEWS_PAYLOADS = "news_payloads"
+SHARE_PRICES = "share_prices"
 
-RAW_TABLES = [INDEX_PAGES, COMPANY_PROFILES, STATEMENT_LINES, NEWS_FEED, NEWS_PAYLOADS]
+RAW_TABLES = [INDEX_PAGES, COMPANY_PROFILES, STATEMENT_LINES, NEWS_FEED, NEWS_PAYLOADS, SHARE_PRICES]
 
 
 def table_path(data_dir: str, name: str) -> str:
