@@ -42,7 +42,7 @@ from fundlake.schemas import (
     STATEMENT_LANDING_COLUMNS,
     UNIVERSE,
 )
-from fundlake.sources import storage, tables
+from fundlake.sources import legacy, storage, tables
 
 STAR_TABLES = {"dim_ticker": DIM_TICKER, "dim_report": DIM_REPORT, "fact_analysis": FACT_ANALYSIS}
 
@@ -317,6 +317,20 @@ def publish_from_landings(spark: SparkSession, data_dir: str, paths: LakePaths,
             df.unpersist()
 
 
+def publish_from_ticker_folders(
+    spark: SparkSession, pages: DataFrame, profiles: DataFrame, reports_root: str, news_root: str, paths: LakePaths, snapshot_id: str
+) -> None:
+    """Build, audit and publish a snapshot from landings kept as one bare folder per ticker.
+
+    Only universe tickers with both folders can enter the star.
+    """
+    universe = land_universe(spark, pages, paths)
+    statements = storage.materialize(legacy.read_wide_statements(spark, reports_root), "folder-statements")
+    scores = storage.materialize(legacy.read_bare_news(spark, news_root).select(*STAR_NEWS_COLUMNS), "folder-scores")
+    star = build_star(StarInputs(universe, statements, scores, profiles, statement_lines=statements))
+    write_and_publish_star(spark, star, paths, snapshot_id)
+
+
 def _step(spark: SparkSession, paths: LakePaths, run_id: str, name: str, action) -> None:
     """Run one pipeline step unless a previous run already completed it."""
     marker = paths.step_marker(run_id, name)

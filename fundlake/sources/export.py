@@ -62,7 +62,6 @@ def export_to_warehouse(
     for name in LOAD_ORDER:
         (
             star[name]
-            .coalesce(num_partitions)
             .write.mode("append")
             .option("batchsize", batch_size)
             .option("numPartitions", num_partitions)
