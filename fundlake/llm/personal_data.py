@@ -110,14 +110,14 @@ def revealing_terms(documents: DataFrame, support: float = LEAST_SUPPORT) -> Dat
     """``term, disclosure`` of the terms that give some entity away.
 
     A pair of term and entity counts when it shows in ``support`` independent
-    texts at least (the effective number, so that a group of near copies counts
-    about once). Disclosure is log(P(entity | term) / P(entity)) / -log P(entity),
+    texts at least; a group of near copies adds one and takes nothing from the
+    other texts. Disclosure is log(P(entity | term) / P(entity)) / -log P(entity),
     1 when the term stands only next to the entity.
     """
     mentions = materialize(
         documents.select("text").mapInPandas(_neighbourhoods, "entity string, sign string, terms array<string>"), "mentions"
     )
-    seen = F.sum("times").alias("texts"), (F.sum("times") * F.sum("times") / F.sum(F.col("times") * F.col("times"))).alias("spread")
+    seen = F.sum("times").alias("texts"), F.count("*").alias("spread")
     entities = mentions.groupBy("entity", "sign").agg(F.count("*").alias("times")).groupBy("entity").agg(*seen)
     entities = entities.filter(F.col("spread") >= support).select("entity", F.col("texts").alias("entity_texts"))
     pairs = (

@@ -67,3 +67,12 @@ def test_repeated_and_null_texts_keep_their_rows_beside_revealing_terms(spark):
         text = row.document.text or ""
         at = [s["start"] for s in row.spans if s["kind"] == heron and text[s["start"] : s["end"]] == "heron"]
         assert at == ([text.index("heron")] if "heron" in text else [])
+
+
+def test_copies_of_one_text_do_not_hide_independent_texts(spark):
+    told = [f"{prose(i, 40)} heron boss@example.com {prose(1000 + i, 40)}" for i in range(10)]
+    rest = [prose(2000 + i, 40) for i in range(200)]
+    found = pd_.revealing_terms(documents(spark, told + told[:1] * 100 + rest)).collect()
+    assert "heron" in {r.term for r in found}
+    copies = pd_.revealing_terms(documents(spark, told[:1] * 100 + rest)).collect()
+    assert not copies
