@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.columns import small_batches, text_key
+from fundlake.llm.near_duplicates import duplicate_classes
 from fundlake.sources.storage import materialize
 
 #: Kinds of spans in the order in which equal starts are listed.
@@ -89,21 +90,28 @@ def entity_spans(text: str | Column = "text") -> Column:
 
 
 def _neighbourhoods(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each entity of each text with the terms around it and a sign of the whole text."""
+    """Each entity of each text with the terms around it and the key of the text."""
     for frame in frames:
         rows = []
-        for text in frame["text"]:
-            spans = find_entities(text)
-            if not spans:
-                continue
-            # Near copies, and texts around one shared passage, mostly have the same longest word.
-            sign = max(_TERM.findall(text), key=lambda word: (len(word), word), default="")
-            for start, _, end in spans:
+        for key, text in zip(frame["text_id"], frame["text"]):
+            for start, _, end in find_entities(text):
                 # Words are short; a bounded stretch of text holds the neighbours.
                 before = _TERM.findall(text, max(0, start - 40 * NEIGHBOURS), start)[-NEIGHBOURS:]
                 after = _TERM.findall(text, end, end + 40 * NEIGHBOURS)[:NEIGHBOURS]
-                rows.append((text[start:end], sign, sorted({word.lower() for word in before + after})))
-        yield pd.DataFrame(rows, columns=["entity", "sign", "terms"], dtype=object)
+                rows.append((text[start:end], key, sorted({word.lower() for word in before + after})))
+        yield pd.DataFrame(rows, columns=["entity", "text_id", "terms"], dtype=object)
+
+
+def _independent(documents: DataFrame, mentions: DataFrame, support: float) -> DataFrame:
+    """``text_id, sign`` of the texts with an entity that ``support`` texts have; near copies share their sign."""
+    shown = mentions.select("entity", "text_id").distinct()
+    often = shown.groupBy("entity").agg(F.count("*").alias("texts")).filter(F.col("texts") >= support)
+    wanted = materialize(shown.join(often, "entity", "left_semi").select("text_id").distinct(), "wanted")
+    if wanted.isEmpty():
+        return wanted.withColumn("sign", F.col("text_id"))
+    texts = documents.select(text_key().alias("text_id"), "text").join(wanted, "text_id", "left_semi")
+    texts = materialize(texts.groupBy(F.col("text_id").alias("doc_id")).agg(F.first("text").alias("text")), "shown")
+    return materialize(duplicate_classes(texts).select("text_id", F.col("class_id").alias("sign")), "signs")
 
 
 def revealing_terms(documents: DataFrame, support: float = LEAST_SUPPORT) -> DataFrame:
@@ -114,9 +122,10 @@ def revealing_terms(documents: DataFrame, support: float = LEAST_SUPPORT) -> Dat
     other texts. Disclosure is log(P(entity | term) / P(entity)) / -log P(entity),
     1 when the term stands only next to the entity.
     """
-    mentions = materialize(
-        documents.select("text").mapInPandas(_neighbourhoods, "entity string, sign string, terms array<string>"), "mentions"
-    )
+    keyed = documents.select(text_key().alias("text_id"), "text")
+    mentions = materialize(keyed.mapInPandas(_neighbourhoods, "entity string, text_id string, terms array<string>"), "mentions")
+    # Texts left out here have no entity with enough support.
+    mentions = mentions.join(_independent(documents, mentions, support), "text_id")
     seen = F.sum("times").alias("texts"), F.count("*").alias("spread")
     entities = mentions.groupBy("entity", "sign").agg(F.count("*").alias("times")).groupBy("entity").agg(*seen)
     entities = entities.filter(F.col("spread") >= support).select("entity", F.col("texts").alias("entity_texts"))

@@ -76,3 +76,17 @@ def test_copies_of_one_text_do_not_hide_independent_texts(spark):
     assert "heron" in {r.term for r in found}
     copies = pd_.revealing_terms(documents(spark, told[:1] * 100 + rest)).collect()
     assert not copies
+
+
+def test_a_long_term_in_short_independent_texts_is_found(spark):
+    # Made-up name and address for the test.
+    told = [f"{prose(i, 6)} Featherstonehaughington boss@example.com {prose(1000 + i, 6)}" for i in range(8)]
+    found = pd_.revealing_terms(documents(spark, told + [prose(2000 + i, 40) for i in range(100)])).collect()
+    assert "featherstonehaughington" in {r.term for r in found}
+
+
+def test_near_copies_of_one_text_are_not_independent(spark):
+    words = f"{prose(1, 100)} heron boss@example.com {prose(2, 100)}".split()
+    # Made-up copies: each has another word changed.
+    copies = [" ".join([*words[:i], f"changed{i}", *words[i + 1 :]]) for i in range(0, 80, 4)]
+    assert not pd_.revealing_terms(documents(spark, copies + [prose(2000 + i, 40) for i in range(100)])).collect()
