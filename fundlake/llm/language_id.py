@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.columns import bounded_sample, held_out, small_batches
+from fundlake.llm.columns import held_out, small_batches, text_key
 
 UNDETERMINED = "und"
 #: Languages per 64-bit mask word; the sign bit stays free.
@@ -74,6 +74,15 @@ def _pieces(letters: str, n: int) -> Iterator[str]:
         yield letters[start : start + _PIECE + n - 1]
 
 
+def _sample_by_language(labelled: DataFrame, texts: int) -> DataFrame:
+    """``text, lang`` of about ``texts`` distinct texts of each language at most, the same ones on every run."""
+    keyed = labelled.select("text", "lang", text_key().alias("text_id"))
+    totals = keyed.select("lang", "text_id").distinct().groupBy("lang").agg(F.count("*").alias("total"))
+    spread = F.pmod(F.xxhash64("text_id", F.lit("sample")), F.lit(1_000_000))
+    drawn = keyed.join(F.broadcast(totals), "lang").filter(spread * F.col("total") < texts * 1_000_000)
+    return drawn.groupBy("lang", "text_id").agg(F.first("text").alias("text")).select("text", "lang")
+
+
 def train_language_filters(
     labelled: DataFrame,
     sample_documents: int = 20_000,
@@ -85,14 +94,15 @@ def train_language_filters(
 ) -> LanguageFilters:
     """Learn the filters from ``text`` and non-null ``lang`` of ``labelled``.
 
-    At most about ``sample_documents`` documents are read. An n-gram belongs to
+    About ``sample_documents`` distinct texts of each language are read at most,
+    so a rare language is learned beside any number of others. An n-gram belongs to
     a language when it occurs there ``least_count`` times and its relative
     frequency is at least ``least_share`` of that in the language where it is
     most frequent. Only the slot table, of fixed size, comes to the driver.
     Without labelled rows the model knows no language.
     """
     labelled = labelled.filter("lang is not null and text is not null").select("text", "lang")
-    sample = bounded_sample(labelled, F.col("text"), sample_documents)
+    sample = _sample_by_language(labelled, sample_documents)
 
     def count_ngrams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, Counter] = {}

@@ -6,7 +6,7 @@ import pytest
 
 from fundlake.llm import html_text, language_id, toxicity
 from fundlake.sources.tables import read_table
-from tests.llm.helpers import documents
+from tests.llm.helpers import documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +62,13 @@ def test_main_text_is_the_article_of_every_page(spark, data):
     pages = data("pages").limit(50)
     rows = html_text.extract_pages(pages).collect()
     assert len(rows) == 50 and all(r.n_chars == len(r.text) and "&copy;" not in r.text and "<" not in r.text for r in rows)
+
+
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    other = str.maketrans("bdfglmnrst", "cvkpxzhjwq")
+    # Made-up languages: the rare one uses other consonants, and one text of the common one is copied often.
+    texts = [prose(i, 30) for i in range(2000)] + [prose(0, 30)] * 1000 + [prose(5000 + i, 30).translate(other) for i in range(30)]
+    lang = {i: "common" if i < 3000 else "rare" for i in range(len(texts))}
+    model = language_id.train_language_filters(documents(spark, texts, lang=lang), sample_documents=60)
+    found, _, coverage = language_id.identify(prose(9000, 60).translate(other), model)
+    assert found == "rare" and coverage >= 0.2
