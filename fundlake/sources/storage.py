@@ -138,13 +138,15 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, *folders: str) -> DataFrame:
     """Write a frame once as Parquet under the shared checkpoint folder and read it back.
 
     Cuts lineage like a reliable checkpoint, but stores columnar data and
     computes the frame only once; a lost executor does not lose the result.
+    Rows with equal values in the columns ``folders`` share a folder, so a filter
+    on these reads only the folders it needs.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    write_table(df, path)
+    df.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
