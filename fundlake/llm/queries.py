@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm import (
+    byte_pairs,
     decontamination,
     html_text,
     language_id,
@@ -97,3 +98,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from the documents that are not held out."""
     documents = read_table(spark, data_dir, "documents")
     return toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, read_table(spark, data_dir, "labels")))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests."""
+    ranks = byte_pairs.read_ranks()
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", byte_pairs.token_ids("text", ranks).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.token_bytes("ids", ranks), 256).alias("decoded_sha256"),
+    )
