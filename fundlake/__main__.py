@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("lake_root")
         p.add_argument("--snapshot", default="build" if job == "build" else None)
         if job == "refresh":
-            p.add_argument("--land", nargs="+", choices=lake.REFRESHABLE, default=["payloads"])
+            p.add_argument("--land", nargs="+", choices=lake.RAW_TABLES, default=list(lake.RAW_TABLES))
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("data_dir")

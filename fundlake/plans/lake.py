@@ -2,6 +2,7 @@
 
 Layout under a lake root::
 
+    held/pages/, held/profiles/       index pages and profiles as delivered, one folder a delivery
     universe/                         ordered ticker universe
     landing/statements/ticker=*/      latest statement fetch per ticker
     landing/news/ticker=*/            latest news (first ten articles) per ticker
@@ -10,6 +11,10 @@ Layout under a lake root::
     star/snapshots/<id>/<table>/      one complete star per snapshot id
     star/_published/<seq>-<id>        commit markers; the greatest one is current
 
+A delivery brings any of the raw tables. It adds to what the lake holds: a page, a
+profile and a ticker's landings each come from their newest fetch so far, whatever
+delivery that was in, so a repeated delivery changes nothing.
+
 A snapshot becomes visible only when its marker is created, after all of its
 tables are written and audited, so readers never see a mix of two snapshots.
 """
@@ -22,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundlake.operators import news as news_ops
 from fundlake.operators import payloads as payload_ops
@@ -34,6 +40,8 @@ from fundlake.schemas import (
     DIM_REPORT,
     DIM_TICKER,
     FACT_ANALYSIS,
+    HELD_PAGES,
+    HELD_PROFILES,
     NEWS_LANDING,
     NEWS_LANDING_COLUMNS,
     REJECTS,
@@ -58,6 +66,9 @@ class LakePaths:
     def _p(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
+    def held(self, table: str) -> str:
+        return self._p("held", table)
+
     @property
     def universe(self) -> str:
         return self._p("universe")
@@ -88,6 +99,34 @@ class LakePaths:
         return self._p("_steps", run_id, step)
 
 
+# ---------------------------------------------------------------- pages and profiles
+
+
+def _hold(rows: DataFrame, schema: T.StructType, folder: str, run: str) -> None:
+    """Keep the rows of one delivery; the same run writes its folder again."""
+    storage.write_table(rows.select(*schema.names), f"{folder}/delivery={run}")
+
+
+def _held(spark: SparkSession, schema: T.StructType, folder: str) -> DataFrame:
+    if not storage.path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def held_pages(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    """Every index page delivered so far in its newest fetch."""
+    pages = _held(spark, HELD_PAGES, paths.held("pages"))
+    newest = pages.groupBy("page_id").agg(F.max("fetched_at").alias("fetched_at"))
+    return pages.join(newest, ["page_id", "fetched_at"], "left_semi")
+
+
+def held_profiles(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    """One row per ticker ever looked up: its newest profile."""
+    profiles = _held(spark, HELD_PROFILES, paths.held("profiles"))
+    newest = F.max(F.struct("fetched_at", "long_name", "sector")).alias("newest")
+    return profiles.groupBy("ticker").agg(newest).select("ticker", "newest.*")
+
+
 # ---------------------------------------------------------------- universe
 
 
@@ -256,6 +295,9 @@ def write_and_publish_star(spark: SparkSession, star: Star, paths: LakePaths, sn
     clean = run_concurrently([pk.isEmpty, fk.isEmpty])
     if not all(clean):
         raise AuditFailed(f"snapshot {snapshot_id} has key violations; not published")
+    if read_snapshot_table(spark, base, "dim_ticker").isEmpty():
+        if not read_published_star(spark, paths)["dim_ticker"].isEmpty():
+            raise AuditFailed(f"snapshot {snapshot_id} has no companies but the published one has; not published")
     _publish(spark, paths, snapshot_id)
 
 
@@ -279,37 +321,31 @@ def read_exclusions(spark: SparkSession, paths: LakePaths, snapshot_id: str | No
     return spark.read.schema(REJECTS).parquet(f"{paths.snapshot(sid)}/exclusions")
 
 
-def star_from_landings(spark: SparkSession, data_dir: str, paths: LakePaths) -> Star:
-    """The star over the landed universe, statements and news plus raw profiles."""
+def star_from_landings(spark: SparkSession, paths: LakePaths) -> Star:
+    """The star over what the lake holds."""
+    statements = read_statement_landing(spark, paths)
     return build_star(
         StarInputs(
             universe=read_universe(spark, paths),
-            statement_landing=read_statement_landing(spark, paths),
+            statement_landing=statements,
             news_landing=read_news_landing(spark, paths),
-            profiles=tables.company_profiles(spark, data_dir),
-            statement_lines=tables.statement_lines(spark, data_dir),
+            profiles=held_profiles(spark, paths),
+            statement_lines=statements,
         )
     )
 
 
-def publish_from_landings(spark: SparkSession, data_dir: str, paths: LakePaths, snapshot_id: str) -> None:
-    """Build, audit and publish a snapshot from the current landings.
+def publish_from_landings(spark: SparkSession, paths: LakePaths, snapshot_id: str) -> None:
+    """Build, audit and publish a snapshot from what the lake holds.
 
     The landings are read several times while the snapshot is built; they are
     cached for that span (recomputed from storage if an executor is lost) and
     released afterwards.
     """
     scores = read_news_landing(spark, paths).select(*STAR_NEWS_COLUMNS)
-    held = [read_universe(spark, paths), read_statement_landing(spark, paths), scores]
-    star = build_star(
-        StarInputs(
-            universe=held[0].cache(),
-            statement_landing=held[1].cache(),
-            news_landing=held[2].cache(),
-            profiles=tables.company_profiles(spark, data_dir),
-            statement_lines=tables.statement_lines(spark, data_dir),
-        )
-    )
+    held = [read_universe(spark, paths), read_statement_landing(spark, paths), scores, held_profiles(spark, paths)]
+    universe, statements, scores, profiles = [df.cache() for df in held]
+    star = build_star(StarInputs(universe, statements, scores, profiles, statement_lines=statements))
     try:
         write_and_publish_star(spark, star, paths, snapshot_id)
     finally:
@@ -340,55 +376,144 @@ def _step(spark: SparkSession, paths: LakePaths, run_id: str, name: str, action)
     storage.write_marker(spark, marker, name)
 
 
-def build_lake(spark: SparkSession, data_dir: str, root: str, snapshot_id: str = "build") -> LakePaths:
-    """Land universe, statements and news, then build, audit and publish the star.
+@dataclass(frozen=True)
+class Delivery:
+    """Newly fetched raw tables; None for a table that did not come."""
+
+    pages: DataFrame | None = None
+    profiles: DataFrame | None = None
+    statements: DataFrame | None = None
+    news: DataFrame | None = None
+    payloads: DataFrame | None = None
+
+
+#: Raw tables of a delivery, and the file each one comes in.
+RAW_TABLES = {
+    "pages": tables.INDEX_PAGES,
+    "profiles": tables.COMPANY_PROFILES,
+    "statements": tables.STATEMENT_LINES,
+    "news": tables.NEWS_FEED,
+    "payloads": tables.NEWS_PAYLOADS,
+}
 
-    Each step leaves a completion marker, so a stopped run resumes where it
-    stopped and a repeated run changes nothing.
+
+def read_delivery(spark: SparkSession, data_dir: str, land: tuple[str, ...] = tuple(RAW_TABLES)) -> Delivery:
+    """The tables named in ``land``, as far as ``data_dir`` has them."""
+    if unknown := set(land) - set(RAW_TABLES):
+        raise ValueError(f"no raw tables {sorted(unknown)}; choose from {list(RAW_TABLES)}")
+    found = [name for name in land if storage.path_exists(spark, tables.table_path(data_dir, RAW_TABLES[name]))]
+    return Delivery(**{name: tables.read_table(spark, data_dir, RAW_TABLES[name]) for name in found})
+
+
+def _unless_older(rows: DataFrame, landing: str, fetch: list[F.Column], landed_fetch: list[F.Column]) -> DataFrame:
+    """Landing rows less those of tickers whose landed fetch is newer.
+
+    ``fetch`` and ``landed_fetch`` order the fetches; of equal ones the landed one stays.
     """
-    paths = LakePaths(root)
-    run = f"build-{snapshot_id}"
-    _step(spark, paths, run, "universe", lambda: land_universe(spark, tables.index_pages(spark, data_dir), paths))
-    universe = read_universe(spark, paths)
+    spark = rows.sparkSession
+    if not storage.path_exists(spark, landing):
+        return rows
+    landed = spark.read.schema(rows.schema).parquet(landing)
+    # Written first: the landing is about to be overwritten.
+    newest = storage.materialize(landed.groupBy("ticker").agg(F.max(F.struct(*landed_fetch)).alias("landed")), "landed-fetches")
+    later = F.col("landed").isNull() | (F.struct(*fetch) > F.col("landed"))
+    return rows.join(newest, "ticker", "left").where(later).drop("landed")
+
+
+def merge_statements(spark: SparkSession, lines: DataFrame, paths: LakePaths) -> None:
+    """Land the delivered statements of every ticker whose landed ones are not newer."""
+    fetched = [F.col("fetched_at")]
+    storage.write_partitioned_by_ticker(_unless_older(statement_landing_rows(lines), paths.statements, fetched, fetched), paths.statements)
+
+
+def merge_news(
+    spark: SparkSession, news: DataFrame | None, payloads: DataFrame | None, paths: LakePaths, run: str, payloads_win: bool = False
+) -> None:
+    """Land each ticker's newest delivered articles unless its landed ones are newer.
+
+    Articles come parsed or as raw responses; of fetches at one time, the greater id
+    counts, then the response. With ``payloads_win``, a usable response replaces any
+    articles. Unusable responses go to the quarantine with their reason.
+    """
+    came = []
+    if news is not None:
+        came.append(news_ops.news_landing_rows(news).withColumn("raw", F.lit(False)))
+    if payloads is not None:
+        storage.write_table(payload_ops.payload_quarantine(payloads), f"{paths.payload_quarantine}/delivery={run}")
+        came.append(payload_ops.payload_landing_rows(payloads).withColumn("raw", F.lit(True)))
+    order = (["raw"] if payloads_win else []) + ["fetched_at", "fetch_id", "raw"]
+    rows = came[0]
+    if len(came) == 2:
+        rows = storage.materialize(came[0].unionByName(came[1]), "delivered-news")
+        newest = rows.groupBy("ticker").agg(F.max(F.struct(*order)).alias("newest")).select("ticker", "newest.raw")
+        rows = rows.join(newest, ["ticker", "raw"], "left_semi")
+    landed = [F.lit(False) if name == "raw" else F.col(name) for name in order]
+    rows = _unless_older(rows, paths.news, [F.col(name) for name in order], landed).select(*NEWS_LANDING_COLUMNS)
+    storage.write_partitioned_by_ticker(rows, paths.news)
+
+
+def receive(spark: SparkSession, delivery: Delivery, paths: LakePaths, snapshot_id: str, payloads_win: bool = False) -> None:
+    """Add a delivery to the lake, then build, audit and publish the star of all it holds.
+
+    Each step leaves a completion marker, so a stopped run resumes where it stopped
+    and a repeated run with the same id changes nothing.
+    """
+
+    def step(name: str, action) -> None:
+        _step(spark, paths, snapshot_id, name, action)
+
+    def pages() -> None:
+        if delivery.pages is not None:
+            _hold(delivery.pages, HELD_PAGES, paths.held("pages"), snapshot_id)
+        land_universe(spark, held_pages(spark, paths), paths)
+
+    def rejects() -> None:
+        universe = read_universe(spark, paths)
+        no_reports = quality.tickers_without_reports(universe, read_statement_landing(spark, paths))
+        no_news = quality.tickers_without_news(universe, read_news_landing(spark, paths))
+        for source, rows, reason in (("statements", no_reports, quality.NO_REPORTS), ("news", no_news, quality.NO_NEWS)):
+            storage.write_table(rows.select("ticker", F.lit(reason).alias("reason"), "universe_pos"), paths.rejects(source))
+
+    landings = []
+    if delivery.pages is not None or not storage.path_exists(spark, paths.universe):
+        landings.append(lambda: step("universe", pages))
+    if delivery.profiles is not None:
+        landings.append(lambda: step("profiles", lambda: _hold(delivery.profiles, HELD_PROFILES, paths.held("profiles"), snapshot_id)))
+    if delivery.statements is not None:
+        landings.append(lambda: step("statements", lambda: merge_statements(spark, delivery.statements, paths)))
+    if delivery.news is not None or delivery.payloads is not None:
+        landings.append(lambda: step("news", lambda: merge_news(spark, delivery.news, delivery.payloads, paths, snapshot_id, payloads_win)))
+    if landings:
+        run_concurrently(landings)
     run_concurrently(
-        [
-            lambda: _step(spark, paths, run, "statements", lambda: land_statements(spark, tables.statement_lines(spark, data_dir), paths, universe)),
-            lambda: _step(spark, paths, run, "news", lambda: land_news(spark, tables.news_feed(spark, data_dir), paths, universe)),
-        ]
+        [lambda: step("rejects", rejects), lambda: step("star", lambda: publish_from_landings(spark, paths, snapshot_id))]
     )
-    _step(spark, paths, run, "star", lambda: publish_from_landings(spark, data_dir, paths, snapshot_id))
-    return paths
 
 
-#: Raw tables a refresh can land again.
-REFRESHABLE = ("pages", "statements", "news", "payloads")
+def build_lake(spark: SparkSession, data_dir: str, root: str, snapshot_id: str = "build") -> LakePaths:
+    """A lake and its star from the pages, profiles, statements and parsed news of ``data_dir``."""
+    paths = LakePaths(root)
+    receive(spark, read_delivery(spark, data_dir, ("pages", "profiles", "statements", "news")), paths, snapshot_id)
+    return paths
 
 
 def refresh_lake(
-    spark: SparkSession, data_dir: str, root: str, snapshot_id: str | None = None, land: tuple[str, ...] = ("payloads",)
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    snapshot_id: str | None = None,
+    land: tuple[str, ...] = tuple(RAW_TABLES),
+    payloads_win: bool = False,
 ) -> LakePaths:
-    """Land new raw data over the existing landings and publish a rebuilt star.
+    """Add the tables of ``data_dir`` named in ``land`` to a lake and publish its rebuilt star.
 
-    Builds the initial lake first if the root holds none. ``land`` names the raw
-    tables of ``data_dir`` to take in; only tickers with usable new data are
-    landed again, and the new snapshot becomes current atomically. Every call is
-    a new refresh; pass the ``snapshot_id`` of a stopped one to resume it.
+    Builds the lake first if the root holds none. Tickers without newer data keep their
+    landings. Every call is a new refresh; pass the ``snapshot_id`` of a stopped one to
+    resume it. See ``merge_news`` for ``payloads_win``.
     """
-    if unknown := set(land) - set(REFRESHABLE):
-        raise ValueError(f"cannot refresh {sorted(unknown)}; choose from {REFRESHABLE}")
     paths = LakePaths(root)
+    delivery = read_delivery(spark, data_dir, land)
     if published_snapshot(spark, paths) in (None, "empty"):
         build_lake(spark, data_dir, root)
-    snapshot_id = snapshot_id or f"refresh-{uuid.uuid4().hex[:12]}"
-    run = f"refresh-{snapshot_id}"
-    if "pages" in land:
-        _step(spark, paths, run, "universe", lambda: land_universe(spark, tables.index_pages(spark, data_dir), paths))
-    universe = read_universe(spark, paths)
-    if "statements" in land:
-        _step(spark, paths, run, "statements", lambda: land_statements(spark, tables.statement_lines(spark, data_dir), paths, universe))
-    if "news" in land:
-        _step(spark, paths, run, "news", lambda: land_news(spark, tables.news_feed(spark, data_dir), paths, universe))
-    if "payloads" in land:
-        _step(spark, paths, run, "payloads", lambda: land_payloads(spark, tables.news_payloads(spark, data_dir), paths))
-    _step(spark, paths, run, "star", lambda: publish_from_landings(spark, data_dir, paths, snapshot_id))
+    receive(spark, delivery, paths, snapshot_id or f"refresh-{uuid.uuid4().hex[:12]}", payloads_win)
     return paths

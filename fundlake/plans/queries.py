@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.operators import graph, learning, news as news_ops, payloads as payload_ops
 from fundlake.operators import prices, quality, sketches, statements as stmt_ops, views
@@ -144,10 +145,27 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lake, land raw payloads over the news landing, publish the rebuilt star."""
-    paths = lake.refresh_lake(spark, data_dir, storage.new_work_dir(spark, "refresh"))
+    paths = lake.refresh_lake(spark, data_dir, storage.new_work_dir(spark, "refresh"), land=("payloads",), payloads_win=True)
     return lake.served_view(lake.read_published_star(spark, paths))
 
 
+def lake_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01T00:00:00Z") -> DataFrame:
+    """The star after each of two deliveries: what was fetched before ``cutoff``, and the rest.
+
+    The first delivery founds the lake; the second refreshes what the lake holds.
+    """
+    paths = lake.LakePaths(storage.new_work_dir(spark, "deliveries"))
+    everything = lake.read_delivery(spark, data_dir)
+    early = F.col("fetched_at") < F.lit(cutoff).cast("timestamp")
+    stars = []
+    for run, part in ((1, early), (2, ~early)):
+        delivery = lake.Delivery(**{name: getattr(everything, name).where(part) for name in lake.RAW_TABLES})
+        lake.receive(spark, delivery, paths, f"delivery-{run}")
+        star = lake.served_view(lake.read_published_star(spark, paths))
+        stars.append(star.select(F.lit(run).alias("run"), "*"))
+    return stars[0].unionByName(stars[1])
+
+
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the star; return the export plan for a SQL warehouse (tables, keys, rows)."""
     paths = lake.build_lake(spark, data_dir, storage.new_work_dir(spark, "export"))

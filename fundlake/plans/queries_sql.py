@@ -623,6 +623,31 @@ _REFRESHED_STAR = (_UNIVERSE, _FEED_LANDING, _PAYLOADS, _scores_from("merged_lan
 
 STAR_SNAPSHOT_REFRESH_SQL = _with(*_REFRESHED_STAR) + "SELECT * FROM star_join"
 
+_NEWEST_LANDING = """
+newest_landing AS (
+  SELECT ticker, feed_pos, overall_sentiment_score
+  FROM (SELECT *, rank() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, fetch_id DESC, raw DESC) AS place
+        FROM (SELECT ticker, feed_pos, overall_sentiment_score, fetched_at, fetch_id, false AS raw FROM news_landing
+              UNION ALL
+              SELECT r.ticker, r.feed_pos, r.overall_sentiment_score, r.fetched_at, r.fetch_id, true
+              FROM payload_rows r JOIN payload_latest l ON l.ticker = r.ticker AND l.fetch_id = r.fetch_id
+              WHERE r.feed_pos < 10))
+  WHERE place = 1
+)"""
+
+_NEWEST_STAR = (_UNIVERSE, _FEED_LANDING, _PAYLOADS, _NEWEST_LANDING, _scores_from("newest_landing"), _STATEMENT_LANDING, _STAR)
+
+#: The raw tables as they were before the second of two deliveries.
+_FIRST_DELIVERY = tuple(
+    f"\n{name} AS (SELECT * FROM memory.main.{name} WHERE fetched_at < TIMESTAMPTZ '2024-10-01 00:00:00+00')"
+    for name in ("index_pages", "company_profiles", "statement_lines", "news_feed", "news_payloads")
+)
+
+LAKE_REFRESH_SQL = f"""
+SELECT 1 AS run, * FROM ({_with(*_FIRST_DELIVERY, *_NEWEST_STAR)} SELECT * FROM star_join)
+UNION ALL
+SELECT 2 AS run, * FROM ({_with(*_NEWEST_STAR)} SELECT * FROM star_join)"""
+
 SHARE_PRICE_LANDING_SQL = """
 SELECT ticker, trade_date, close, volume, fetched_at FROM (
   SELECT *, row_number() OVER (

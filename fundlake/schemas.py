@@ -96,6 +96,23 @@ STATEMENT_LANDING = T.StructType(
 )
 STATEMENT_LANDING_COLUMNS = ["ticker", "report_date", "metrics", "duplicated"]
 
+# What the lake keeps of delivered index pages and company profiles.
+HELD_PAGES = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("html", T.StringType()),
+    ]
+)
+HELD_PROFILES = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("long_name", T.StringType()),
+        T.StructField("sector", T.StringType()),
+    ]
+)
+
 UNIVERSE = T.StructType(
     [T.StructField("ticker", T.StringType()), T.StructField("universe_pos", T.LongType())]
 )

@@ -128,8 +128,11 @@ def read_partitioned_by_ticker(
     """Read a ticker-partitioned landing zone with an explicit schema.
 
     The explicit schema keeps partition values as text, so a ticker such as
-    ``0700`` is not read back as the number 700.
+    ``0700`` is not read back as the number 700. A landing that was never written has
+    no rows.
     """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*columns)
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 

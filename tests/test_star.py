@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators import quality
@@ -64,18 +65,58 @@ def test_build_is_idempotent_and_matches_the_lazy_star(spark, tiny, scratch):
 def test_refresh_resumes_to_the_same_snapshot(spark, tiny, scratch):
     whole = lake.refresh_lake(spark, tiny, scratch + "/whole")
     expected = _snapshot_rows(spark, whole)
-    # A refresh stopped after landing the payloads, before the star was written.
-    partial = lake.LakePaths(scratch + "/partial")
-    lake.build_lake(spark, tiny, partial.root)
-    lake.land_payloads(spark, tables.news_payloads(spark, tiny), partial)
-    storage.write_marker(spark, partial.step_marker("refresh-refresh", "payloads"), "payloads")
+    # A refresh stopped after landing its news, before the star was written.
+    partial = lake.build_lake(spark, tiny, scratch + "/partial")
+    lake.merge_news(spark, None, tables.news_payloads(spark, tiny), partial, "stopped")
+    storage.write_marker(spark, partial.step_marker("stopped", "news"), "news")
     assert lake.published_snapshot(spark, partial) == "build"
-    lake.refresh_lake(spark, tiny, partial.root)
+    lake.refresh_lake(spark, tiny, partial.root, "stopped")
     assert _snapshot_rows(spark, partial) == expected
     lake.refresh_lake(spark, tiny, partial.root)
     assert _snapshot_rows(spark, partial) == expected
 
 
+def _deliveries(spark, data_dir):
+    """Everything fetched before October 2024, and the rest."""
+    whole, early = lake.read_delivery(spark, data_dir), F.col("fetched_at") < F.lit("2024-10-01T00:00:00Z").cast("timestamp")
+    return [lake.Delivery(**{name: getattr(whole, name).where(part) for name in lake.RAW_TABLES}) for part in (early, ~early)]
+
+
+def test_deliveries_in_any_order_and_again_give_one_star(spark, tiny, scratch):
+    first, second = _deliveries(spark, tiny)
+    stars = []
+    for number, order in enumerate([(first, second, second), (second, first), (lake.read_delivery(spark, tiny),)]):
+        paths = lake.LakePaths(f"{scratch}/{number}")
+        for run, delivery in enumerate(order):
+            lake.receive(spark, delivery, paths, f"run-{run}")
+            stars.append(_snapshot_rows(spark, paths))
+    after_first, both, again, after_second, reversed_order, at_once = stars
+    assert both == again == reversed_order == at_once
+    assert after_first != both and all(len(after_first[name]) for name in after_first)
+    assert after_second != both
+
+
+def test_a_delivery_without_pages_keeps_the_universe(spark, tiny, scratch):
+    first, second = _deliveries(spark, tiny)
+    paths = lake.LakePaths(scratch)
+    lake.receive(spark, first, paths, "first")
+    before, universe = _snapshot_rows(spark, paths), lake.read_universe(spark, paths).count()
+    empty = lake.Delivery(**{name: getattr(second, name).limit(0) for name in lake.RAW_TABLES})
+    lake.receive(spark, empty, paths, "empty")
+    assert _snapshot_rows(spark, paths) == before
+    lake.receive(spark, lake.Delivery(statements=second.statements), paths, "statements")
+    assert lake.read_universe(spark, paths).count() == universe
+    assert {row[0] for row in _snapshot_rows(spark, paths)["dim_ticker"]} >= {row[0] for row in before["dim_ticker"]}
+
+
+def test_an_empty_star_does_not_replace_a_filled_one(spark, tiny, scratch):
+    paths = lake.build_lake(spark, tiny, scratch)
+    storage.write_table(lake.read_universe(spark, paths).limit(0), paths.universe)
+    with pytest.raises(lake.AuditFailed, match="no companies"):
+        lake.publish_from_landings(spark, paths, "emptied")
+    assert lake.published_snapshot(spark, paths) == "build"
+
+
 def test_refresh_changes_sentiment_only_for_tickers_with_payloads(spark, tiny, scratch):
     from fundlake.operators.payloads import classify_payloads
 
@@ -103,10 +144,9 @@ def test_landing_overwrites_only_landed_tickers(spark, tiny, scratch):
 def test_a_star_failing_its_audits_is_not_published(spark, tiny, scratch):
     import dataclasses
 
-    import pytest
 
     paths = lake.build_lake(spark, tiny, scratch)
-    star = lake.star_from_landings(spark, tiny, paths)
+    star = lake.star_from_landings(spark, paths)
     doubled = dataclasses.replace(star, dim_ticker=star.dim_ticker.unionByName(star.dim_ticker))
     with pytest.raises(lake.AuditFailed):
         lake.write_and_publish_star(spark, doubled, paths, "damaged")
