@@ -12,6 +12,7 @@ All steps are built-in expressions, and equal inputs give equal mixtures.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 #: Documents per block, on average, until a source has ``MOST_BLOCKS``; from then on blocks grow.
 BLOCK_DOCUMENTS, MOST_BLOCKS = 64, 1 << 16
-SHARDS = 16
+#: Fewest output shards, and words that a shard holds at most on average.
+LEAST_SHARDS, SHARD_WORDS = 16, 20_000_000
 
 
 def _uniform(*parts: Column) -> Column:
@@ -69,63 +71,66 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     )
 
 
-def _placed(documents: DataFrame) -> DataFrame:
-    """``doc_id, source, text_key, size, spot``: what the plan needs of each document."""
-    return documents.select(
-        "doc_id", "source",
-        text_key().alias("text_key"),
-        F.size(white_words("text")).cast("long").alias("size"),
-    ).withColumn("spot", _uniform(F.col("doc_id"), F.col("text_key"), F.lit("spot")))
+def _in_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``rows`` with their ``block``; ``blocks`` has the number of blocks of each source."""
+    spot = _uniform(F.col("doc_id"), F.col("text_key"), F.lit("spot"))
+    counts = blocks.select(F.col("source").alias("s"), "blocks")
+    placed = rows.join(counts, F.col("source").eqNullSafe(F.col("s")))
+    return placed.withColumn("block", F.floor(spot * F.col("blocks"))).drop("s", "blocks")
 
 
-def mixture_plan(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Frames ``placed`` (documents with their block), ``targets`` and ``takes``.
+@dataclass(frozen=True)
+class MixturePlan:
+    """Small tables that say how often each document is taken.
 
-    ``takes`` has one row per source and block: ``whole`` says how often all of
-    the block is taken, ``part`` how many more words are taken from it.
+    ``sizes`` has ``doc_id, source, text_key, size`` of every document; ``targets`` the
+    ``source_size``, ``target`` and number of ``blocks`` of each source; ``takes`` how
+    often all of a block is taken (``whole``) and how many more words are taken from it
+    (``part``); ``partly`` the documents of blocks taken in part.
     """
-    placed = materialize(_placed(documents), "sizes")
-    sums = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    targets = materialize(source_targets(sums.select("source", "source_size")), "targets")
-    counts = sums.select(F.col("source").alias("s"), F.least(F.ceil(F.col("documents") / BLOCK_DOCUMENTS), F.lit(MOST_BLOCKS)).cast("long").alias("blocks"))
-    placed = placed.join(counts, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    placed = placed.withColumn("block", F.floor(F.col("spot") * F.col("blocks"))).drop("blocks")
-    blocks = placed.groupBy("source", "block").agg(F.sum("size").alias("words"))
+
+    sizes: DataFrame
+    targets: DataFrame
+    takes: DataFrame
+    partly: DataFrame
+
+
+def plan_mixture(documents: DataFrame) -> MixturePlan:
+    """How often each document is taken; its text is read once and goes nowhere."""
+    size = F.size(white_words("text")).cast("long").alias("size")
+    sizes = materialize(documents.select("doc_id", "source", text_key().alias("text_key"), size), "sizes")
+    sums = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), "sources")
+    blocks = sums.select(
+        F.col("source").alias("s"), F.least(F.ceil(F.col("documents") / BLOCK_DOCUMENTS), F.lit(MOST_BLOCKS)).cast("long").alias("blocks")
+    )
+    targets = source_targets(sums.select("source", "source_size"))
+    targets = materialize(targets.join(blocks, F.col("source").eqNullSafe(F.col("s"))).drop("s"), "targets")
+    placed = _in_blocks(sizes, targets)
     wanted = targets.select(
         F.col("source").alias("s"),
         F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long").alias("rounds"),
         F.when(F.col("source_size") > 0, F.col("target") % F.col("source_size")).otherwise(0.0).alias("rest"),
     )
     order = Window.partitionBy("source").orderBy(F.xxhash64("source", "block", F.lit("draw")), "block")
-    drawn = blocks.withColumn("before", F.sum("words").over(order) - F.col("words"))
+    drawn = placed.groupBy("source", "block").agg(F.sum("size").alias("words"))
+    drawn = drawn.withColumn("before", F.sum("words").over(order) - F.col("words"))
     left = F.col("rest") - F.col("before")
-    takes = drawn.join(wanted, F.col("source").eqNullSafe(F.col("s"))).select(
+    takes = materialize(drawn.join(wanted, F.col("source").eqNullSafe(F.col("s"))).select(
         "source", "block",
         (F.col("rounds") + F.when(left >= F.col("words"), 1).otherwise(0)).cast("long").alias("whole"),
         F.when((left > 0) & (left < F.col("words")), left).otherwise(0.0).alias("part"),
-    )
-    return placed, targets, materialize(takes, "takes")
+    ), "takes")
+    return MixturePlan(sizes, targets, takes, materialize(_partly_taken(placed, takes), "partly"))
 
 
 def _partly_taken(placed: DataFrame, takes: DataFrame) -> DataFrame:
-    """Documents of the blocks taken in part: the largest that still fit, one block at a time."""
+    """``d, t, o`` (doc_id, text_key, source) of the documents that blocks taken in part give:
+    their smallest ones, as many as fit. Equal rows are taken together."""
     some = takes.filter("part > 0").select(F.col("source").alias("s"), F.col("block").alias("b"), "part")
     inside = placed.join(some, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
-    # A block holds about BLOCK_DOCUMENTS documents, so its list is small.
-    listed = inside.groupBy("source", "block", "part").agg(
-        F.sort_array(F.collect_list(F.struct("size", "spot", "doc_id", "text_key")), asc=False).alias("all")
-    )
-    none = F.array().cast("array<struct<doc_id:bigint,text_key:string>>")
-    fitting = F.aggregate(
-        "all",
-        F.struct(none.alias("taken"), F.col("part").alias("left")),
-        lambda s, d: F.when(
-            d["size"] <= s["left"],
-            F.struct(F.concat(s["taken"], F.array(F.struct(d["doc_id"].alias("doc_id"), d["text_key"].alias("text_key")))).alias("taken"), (s["left"] - d["size"]).alias("left")),
-        ).otherwise(s),
-        lambda s: s["taken"],
-    )
-    return listed.select("source", F.explode(fitting).alias("d")).select("source", "d.doc_id", "d.text_key")
+    smallest = Window.partitionBy("source", "block").orderBy("size", "text_key", "doc_id")
+    fitting = inside.withColumn("words", F.sum("size").over(smallest)).filter(F.col("words") <= F.col("part"))
+    return fitting.select(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), F.col("source").alias("o")).distinct()
 
 
 def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
@@ -186,56 +191,62 @@ def draw_blocks(takes: DataFrame, shards: int) -> DataFrame:
     ).select("source", "block", "copy", (F.col("copy") > F.col("whole")).alias("partly"), "shard")
 
 
-def draw_documents(documents: DataFrame, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
-    """``drawn`` and ``targets``: each document with every shard that draws it.
+def _shards(plan: MixturePlan) -> int:
+    """Output shards for the mixture, in proportion to its words."""
+    words = plan.targets.agg(F.sum("target")).first()[0] or 0
+    return max(LEAST_SHARDS, 1 << math.ceil(math.log2(max(words / SHARD_WORDS, 1))))
+
 
-    ``drawn`` has ``doc_id, source, text_key, size`` and ``draws``, an array of
-    ``copy, shard``, empty for documents that the mixture leaves out.
+def _drawn(rows: DataFrame, plan: MixturePlan, shards: int) -> DataFrame:
+    """``rows`` (``doc_id, source, text_key`` and others) with ``draws``: ``copy, shard`` of each time they are taken.
+
+    Joins only the small tables of the plan, so that rows with texts stay where they are.
     """
-    placed, targets, takes = mixture_plan(documents)
-    some = _partly_taken(placed, takes).distinct().select(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), F.col("source").alias("o"))
-    blocks = draw_blocks(takes, shards).groupBy("source", "block").agg(
+    blocks = draw_blocks(plan.takes, shards).groupBy("source", "block").agg(
         F.sort_array(F.collect_list(F.struct("copy", "shard", "partly"))).alias("all")
-    ).select(F.col("source").alias("s"), F.col("block").alias("b"), "all")
-    drawn = placed.join(blocks, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left").join(
-        some, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")) & F.col("source").eqNullSafe(F.col("o")), "left"
+    )
+    blocks = materialize(blocks.select(F.col("source").alias("s"), F.col("block").alias("b"), "all"), "blocks")
+    drawn = _in_blocks(rows, plan.targets).join(
+        blocks, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left"
+    ).join(
+        plan.partly, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")) & F.col("source").eqNullSafe(F.col("o")), "left"
     )
     mine = F.filter(F.coalesce("all", F.array().cast("array<struct<copy:bigint,shard:bigint,partly:boolean>>")), lambda x: ~x["partly"] | F.col("t").isNotNull())
-    return drawn.select(
-        "doc_id", "source", "text_key", "size",
-        F.transform(mine, lambda x: F.struct(x["copy"].alias("copy"), x["shard"].alias("shard"))).alias("draws"),
-    ), targets
+    draws = F.transform(mine, lambda x: F.struct(x["copy"].alias("copy"), x["shard"].alias("shard")))
+    return drawn.select(*[F.col(name) for name in rows.columns], draws.alias("draws"))
 
 
-def taken_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
+def taken_documents(documents: DataFrame, shards: int | None = None) -> DataFrame:
     """Per document ``doc_id, size, source_size, target, taken, shards``: the words the mixture takes of it.
 
     Sizes count words between white space, none for null. Whole documents are
     taken, at most three times each; a source's taken words fall short of its
-    target by less than its smallest document left out of its last block.
+    target by less than its smallest document left out of its last block, or by less
+    than the copies of that document where its row is repeated.
     """
-    drawn, targets = draw_documents(documents, shards)
-    known = targets.select(F.col("source").alias("k"), "source_size", "target")
+    plan = plan_mixture(documents)
+    known = plan.targets.select(F.col("source").alias("k"), "source_size", "target")
+    drawn = _drawn(plan.sizes, plan, shards or _shards(plan))
     return drawn.join(known, F.col("source").eqNullSafe(F.col("k"))).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.size("draws")).alias("taken"), F.col("draws.shard").alias("shards"),
     )
 
 
-def mix_sources(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
+def mix_sources(documents: DataFrame, shards: int | None = None) -> DataFrame:
     """The mixture itself: the columns of ``documents``, then ``mix_copy, mix_shard``.
 
     A document that is taken twice has two rows. Rows of a shard lie together in
-    a random order. Columns of these names in the input are replaced.
+    a random order. Without ``shards``, there are as many as the mixture's words ask
+    for. Columns of these names in the input are replaced.
     """
-    drawn, _ = draw_documents(documents, shards)
-    taken = drawn.filter(F.size("draws") > 0).select(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), F.col("source").alias("o"), "draws").distinct()
-    here = documents.select(F.struct("*").alias("document"), text_key().alias("text_key"))
-    same = F.col("document.doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")) & F.col("document.source").eqNullSafe(F.col("o"))
-    rows = here.join(taken, same).select("document", "text_key", F.explode("draws").alias("draw"))
+    plan = plan_mixture(documents)
+    shards = shards or _shards(plan)
+    here = documents.select("doc_id", "source", text_key().alias("text_key"), F.struct("*").alias("document"))
+    rows = _drawn(here, plan, shards).select("doc_id", "text_key", "document", F.explode("draws").alias("draw"))
     names = [name for name in documents.columns if name not in ("mix_copy", "mix_shard")]
-    shuffled = rows.repartition(shards, "draw.shard").sortWithinPartitions(
-        "draw.shard", F.xxhash64("document.doc_id", "text_key", "draw.copy", F.lit("order"))
+    shuffled = rows.repartitionById(shards, F.col("draw.shard").cast("int")).sortWithinPartitions(
+        "draw.shard", F.xxhash64("doc_id", "text_key", "draw.copy", F.lit("order"))
     )
     return shuffled.select(
         *[F.col("document")[name].alias(name) for name in names],

@@ -11,7 +11,9 @@ a higher one removed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -94,11 +96,13 @@ def _neighbourhoods(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for key, text in zip(frame["text_id"], frame["text"]):
-            for start, _, end in find_entities(text):
-                # Words are short; a bounded stretch of text holds the neighbours.
-                before = _TERM.findall(text, max(0, start - 40 * NEIGHBOURS), start)[-NEIGHBOURS:]
-                after = _TERM.findall(text, end, end + 40 * NEIGHBOURS)[:NEIGHBOURS]
-                rows.append((text[start:end], key, sorted({word.lower() for word in before + after})))
+            entities = find_entities(text)
+            terms = [(match.start(), match.end(), match[0].lower()) for match in _TERM.finditer(text)] if entities else []
+            for start, _, end in entities:
+                last = bisect_right(terms, start, key=itemgetter(1))
+                next_one = bisect_left(terms, end, key=itemgetter(0))
+                near = terms[max(0, last - NEIGHBOURS) : last] + terms[next_one : next_one + NEIGHBOURS]
+                rows.append((text[start:end], key, sorted({word for _, _, word in near})))
         yield pd.DataFrame(rows, columns=["entity", "text_id", "terms"], dtype=object)
 
 
@@ -140,7 +144,7 @@ def revealing_terms(documents: DataFrame, support: float = LEAST_SUPPORT) -> Dat
     if pairs.isEmpty():
         return pairs.select("term", F.lit(0.0).alias("disclosure"))
     total = documents.count()
-    counts = _text_terms(documents).join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_texts"))
+    counts = _text_terms(documents).groupBy("term").agg(F.count("*").alias("term_texts"))
     information = F.log(F.lit(float(total)) / F.least("entity_texts", F.lit(total)))
     missing = F.log(F.greatest(F.col("term_texts") / F.col("texts"), F.lit(1.0)))
     rated = pairs.join(counts, "term").withColumn(

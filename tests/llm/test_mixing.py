@@ -58,3 +58,24 @@ def test_splitting_keeps_every_block(spark):
 
 def test_empty_table(spark):
     assert mixing.taken_documents(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_a_large_block_fills_its_part_with_its_smallest_documents(spark):
+    sizes = spark.range(100_000).selectExpr("id as doc_id", "'a' as source", "cast(id as string) as text_key", "id % 50 + 1 as size", "0L as block")
+    takes = spark.createDataFrame([("a", 0, 0, 9000.0)], "source string, block bigint, whole bigint, part double")
+    taken = mixing._partly_taken(sizes, takes).join(sizes.withColumnRenamed("doc_id", "d"), "d").agg({"size": "sum", "d": "count"}).first()
+    assert 8997 <= taken["sum(size)"] <= 9000
+    assert taken["count(d)"] == 2000 + 2000 + 1000
+
+
+def test_repeated_rows_and_clashing_columns(spark):
+    docs = documents(spark, [prose(i, 20) for i in range(40)]).selectExpr("*", "'x' as text_key", "1 as size", "2 as block", "3 as mix_copy")
+    mixed = mixing.mix_sources(docs.union(docs))
+    assert mixed.columns == [*docs.columns[:-1], "mix_copy", "mix_shard"]
+    assert mixed.count() == 80 and mixed.filter("size = 1 and text_key = 'x'").count() == 80
+
+
+def test_shards_follow_the_number_of_words(spark):
+    plan = lambda words: mixing.MixturePlan(None, spark.createDataFrame([("a", words)], "source string, target double"), None, None)
+    assert mixing._shards(plan(10.0)) == 16
+    assert mixing._shards(plan(1e12)) == 65536
