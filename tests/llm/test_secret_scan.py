@@ -35,5 +35,37 @@ def test_random_tokens_stand_out_from_long_words(spark):
     texts = [f"{prose(i, 5)} {key} {prose(i + 50, 5)}" for i, key in enumerate(keys)]
     texts += [" ".join(long_words[i : i + 40]) for i in range(0, 4000, 40)]
     rows = {r.doc_id: r.spans for r in secret_scan.scan_secrets(documents(spark, texts)).collect()}
-    assert sum(any(s.kind == 3 for s in rows[i]) for i in range(20)) >= 15
+    assert sum(any(s.kind == 3 for s in rows[i]) for i in range(20)) >= 18
     assert not any(rows[i] for i in range(20, len(texts)))
+
+
+def test_a_random_key_is_found_in_a_single_document(spark):
+    # Made-up keys of several alphabets.
+    draw, lower = random.Random(8), "abcdefghijklmnopqrstuvwxyz"
+    for alphabet, length in [(lower, 32), (lower.upper(), 40), (lower + lower.upper(), 32), (lower + lower.upper() + "0123456789", 32), ("0123456789ABCDEF", 32)]:
+        key = "".join(draw.choice(alphabet) for _ in range(length))
+        text = f"{prose(1, 50)} {key} {prose(2, 50)}"
+        row = secret_scan.scan_secrets(documents(spark, [text])).first()
+        assert [text[s.start : s.end] for s in row.spans] == [key]
+
+
+def test_long_ordinary_tokens_are_left_alone(spark):
+    texts = [
+        "Donaudampfschifffahrtsgesellschaft Rechtsschutzversicherungsgesellschaften", "anticonstitutionnellement internationalization",
+        "state-of-the-art-and-then-some /usr/share/documentation/readme-first", "2024-10-01-report-final-version-2", "-" * 80, "x" * 60,
+        "12345678901234567890123", "electroencefalografista_desproporcionadamente",
+    ]
+    assert not any(row.spans for row in secret_scan.scan_secrets(documents(spark, texts)).collect())
+
+
+def test_places_stay_right_over_many_matches(spark):
+    # Made-up hexadecimal runs.
+    text = " é".join("0123456789abcdef" * 2 for _ in range(1500))
+    row = secret_scan.scan_secrets(documents(spark, [text])).first()
+    assert [(s.start, s.kind, s.end) for s in row.spans] == expected(text)
+
+
+def test_an_empty_table_and_repeated_rows(spark):
+    docs = documents(spark, ["password=abcdefg"]).selectExpr("*", "'x' as tokens", "1 as known")
+    assert secret_scan.scan_secrets(docs.limit(0)).collect() == []
+    assert [len(row.spans) for row in secret_scan.scan_secrets(docs.union(docs)).collect()] == [1, 1]
