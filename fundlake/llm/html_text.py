@@ -25,12 +25,18 @@ SAMPLE_PAGES = 2_000
 _RAW = frozenset({"script", "style", "noscript", "template", "textarea", "iframe", "svg"})
 #: Elements that hold no main text wherever they stand.
 _ASIDE = frozenset({"nav", "footer", "header", "aside", "form", "button", "select", "dialog", "menu", "head"})
-#: Words in a class or id that mark such content in other elements.
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|sidebar|menu|nav(?:bar|igation)?|breadcrumbs?"
-    r"|footer|header|comments?|disqus|replies|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Words that mark such content in the class, id or role of other elements.
+_ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsored banner sidebar navbar navigation nav breadcrumb breadcrumbs footer"
+    " comments disqus cookie cookies consent popup newsletter".split()
 )
+#: Words that do so only where no other words stand beside them than those for a box of some kind.
+_MAYBE_ASIDE = frozenset("ad promo sponsor menu header comment replies notice modal subscribe share social related".split())
+_BOX_WORDS = frozenset(
+    "area bar block box button buttons card container content form group icons inner item items left links list main media new"
+    " page post posts right section site top bottom bar widget wrap wrapper".split()
+)
+_PARTS = re.compile(r"[\s_-]+")
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr ins del".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LABELS = frozenset({"article", "main"})
@@ -51,7 +57,11 @@ def _is_aside(tag: str, attributes: str, inside_label: bool) -> bool:
         return not (tag == "header" and inside_label)
     if not attributes or tag in ("html", "body") or tag in _LABELS:
         return False
-    return any(_ASIDE_NAMES.search(a or b or c) for a, b, c in _MARKS.findall(attributes))
+    for values in _MARKS.findall(attributes):
+        parts = set(_PARTS.split("".join(values).lower())) - {""}
+        if parts & _ASIDE_WORDS or parts & _MAYBE_ASIDE and parts <= _MAYBE_ASIDE | _BOX_WORDS:
+            return True
+    return False
 
 
 def tokens(page: str | None) -> Iterator[tuple[str, str, str, bool, bool]]:
@@ -109,17 +119,19 @@ def learn_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[st
         for frame in frames:
             for page in frame["html"]:
                 for kind, element, text, aside, label in tokens(page):
+                    if aside:  # known without weights; its lists say nothing about lists elsewhere
+                        continue
                     key, n = (f"word {element}", len(text.split())) if kind == "text" else (f"tag {element}", 1)
                     total[key] += n
-                    inside[key] += n * (label and not aside)
+                    inside[key] += n * label
         yield pd.DataFrame({"key": pd.Series(list(total), dtype=object), "inside": [inside[k] for k in total], "total": list(total.values())})
 
     sample = bounded_sample(labelled, F.col("html"), sample_pages)
-    # Element names are few, but a page can invent them: rare ones keep the default.
+    # Names that pages make up are rare and keep the default; so the sample bounds the rows here.
     counts = (
         sample.mapInPandas(count, "key string, inside long, total long").groupBy("key")
         .agg(F.sum("inside").alias("inside"), F.sum("total").alias("total")).filter("total >= 20")
-        .orderBy(F.desc("total"), "key").limit(1_000).collect()
+        .collect()
     )
     return {
         row["key"]: 2 * row["inside"] / row["total"] - 1 if row["key"].startswith("word") else row["inside"] / row["total"] - 1
@@ -127,28 +139,46 @@ def learn_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[st
     }
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """Text of the best run of tokens: blocks in page order, joined by one space."""
-    found = list(tokens(page))
-    has_label = any(label and not aside and kind == "text" and text.strip() for kind, _, text, aside, label in found)
-    best, best_range, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, element, text, aside, label) in enumerate(found):
-        if kind != "text":
-            score = min(weights.get(f"tag {element}", -0.5), 0.0) - 0.01
-        elif aside or (has_label and not label):
-            score = -float(len(text.split()))
+def scores(found: list[tuple[str, str, str, bool, bool]], weights: dict[str, float]) -> list[float]:
+    """What each token adds to a region.
+
+    Words of main text count up, other words and tags down. Where a page labels its
+    articles, only what they hold counts up, and nothing between them counts down: the
+    best region then spans all articles.
+    """
+    labelled = any(label and not aside and kind == "text" and text.strip() for kind, _, text, aside, label in found)
+    result = []
+    for kind, element, text, aside, label in found:
+        words = len(text.split())
+        if labelled:
+            result.append(float(words) if label and not aside else 0.0)
+        elif kind != "text":
+            result.append(0.0 if aside else min(weights.get(f"tag {element}", -0.5), 0.0) - 0.01)
         else:
-            score = len(text.split()) * max(weights.get(f"word {element}", 1.0), 0.1)
-        if aside and label:
-            score = 0.0  # boxes within the article don't break it
+            result.append(-float(words) if aside else words * max(weights.get(f"word {element}", 1.0), 0.1))
+    return result
+
+
+def best_region(values: list[float]) -> tuple[int, int]:
+    """Start and end of the consecutive values with the greatest sum above 0, by one scan."""
+    best, found, total, start = 0.0, (0, 0), 0.0, 0
+    for at, value in enumerate(values):
         if total <= 0:
-            total, start = 0.0, i
-        total += score
+            total, start = 0.0, at
+        total += value
         if total > best:
-            best, best_range = total, (start, i + 1)
+            best, found = total, (start, at + 1)
+    return found
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """Text of the best region: its blocks in page order, joined by one space."""
+    found = list(tokens(page))
+    values = scores(found, weights)
+    labelled = any(value > 0 and label for value, (*_, label) in zip(values, found))
     parts = []
-    for kind, _, text, aside, _ in found[slice(*best_range)]:
-        if kind == "text" and not aside:
+    for kind, _, text, aside, label in found[slice(*best_region(values))]:
+        if kind == "text" and not aside and (label or not labelled):
             parts.append(text)
         elif kind == "block":
             parts.append(" ")
