@@ -19,6 +19,8 @@ from fundlake.llm.columns import WHITE_SPACE, bounded_sample, let, white_words,
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\x0b\f\r"
 SAMPLE_DOCUMENTS = 1_000
+#: Times that a sampled row is judged to time a rule, and the shortest time told apart from none.
+TIMES, LEAST_SECONDS = 8, 0.01
 
 
 def repeated_words(words: Column, window: int = 3) -> Column:
@@ -64,8 +66,9 @@ def repeated_lines(text: Column) -> Column:
 def text_statistics(documents: DataFrame) -> DataFrame:
     """``documents`` with the struct ``stats``: what the base rules and the report need.
 
-    Null texts count as empty: all figures are 0.
+    Null texts count as empty: all figures are 0. A column ``stats`` is replaced.
     """
+    documents = documents.drop("stats", "counted")
     text = whole_text("text")
     words = white_words("text")
     counted = let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).cast("long").alias("n_repeat_words")))
@@ -106,14 +109,27 @@ def default_rules() -> dict[str, Column]:
 
 
 def order_rules(documents: DataFrame, rules: dict[str, Column], sample: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """Rule names by rejections per second on about ``sample`` documents, the best first."""
-    some = bounded_sample(documents, F.col("doc_id"), sample).persist()
-    some.count()
+    """Rule names by rejections per second on about ``sample`` documents, the best first.
+
+    The documents are those that the rules are for: the base keeps them. A rule's time
+    is what it adds to a job over the same rows that has no rule to apply. Each row
+    counts ``TIMES`` times, and the faster of two runs counts, so that the time of
+    starting a job hardly matters.
+    """
+    some = bounded_sample(documents.filter(~base_failed()), F.col("doc_id"), sample).persist()
+    again = some.select("*", F.explode(F.sequence(F.lit(1), F.lit(TIMES))).alias("_time"))
+
+    def run(rejects: Column) -> tuple[float, int]:
+        started = time.perf_counter()
+        rejected = again.agg(F.count(F.when(rejects, 1)), F.sum(F.length("text") + F.col("_time"))).first()[0]
+        return time.perf_counter() - started, rejected
+
+    run(F.lit(False))
+    idle = min(run(F.lit(False))[0] for _ in range(2))
     worth = {}
     for name, rejects in rules.items():
-        started = time.perf_counter()
-        rejected = some.filter(rejects).count()
-        worth[name] = rejected / (time.perf_counter() - started)
+        runs = [run(rejects) for _ in range(2)]
+        worth[name] = runs[0][1] / max(min(runs)[0] - idle, LEAST_SECONDS)
     some.unpersist()
     return sorted(rules, key=lambda name: (-worth[name], name))
 

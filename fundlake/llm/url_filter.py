@@ -51,9 +51,34 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> Column:
     return fits
 
 
-def _page_address(url: Column) -> Column:
-    """A URL without its fragment, which names the same page."""
-    return F.regexp_replace(url, "(?s)#.*$", "")
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    none = F.array().cast("array<string>")
+    steps = F.aggregate(
+        F.split(F.substring(path, F.lit(2), F.length(path)), "/"), none,
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    ends = F.when(path.rlike("/[.]{1,2}$"), "/").otherwise("")
+    return F.regexp_replace(F.concat(F.lit("/"), F.array_join(steps, "/"), ends), "^//", "/")
+
+
+def page_address(url: Column) -> Column:
+    """The form that all ways to write a page's URL share.
+
+    Without its fragment, with scheme and host in lower case, ``/`` for an empty path, and
+    ``.`` and ``..`` steps taken. Text without ``://`` only loses its fragment.
+    """
+    site = F.translate(F.regexp_extract(url, "(?s)^(.*?://[^/?#]*)", 1), _UPPER, _LOWER)
+    path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    query = F.regexp_extract(url, "(?s)^[^?#]*([?][^#]*)", 1)
+    whole = F.concat(site, F.when(path.contains("/."), _without_dots(path)).otherwise(path), query)
+    return F.when(site != "", whole).otherwise(F.regexp_replace(url, "(?s)#.*$", ""))
+
+
+def _decoded(link: Column) -> Column:
+    """A link as it stands in html, with its references to ``&`` resolved; URLs need no others."""
+    return F.regexp_replace(link, "(?i)&(amp|#0*38|#x0*26);", "&")
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
@@ -65,16 +90,17 @@ def alias_links(pages: DataFrame) -> DataFrame:
     href = F.regexp_extract(F.regexp_extract("html", _LINK, 0), "(?is)\\bhref\\s*=\\s*[\"']?([^\"'\\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), "(?is)\\burl\\s*=\\s*[\"']?([^\"'\\s>]+)", 1)
     found = pages.filter("url is not null and html is not null").select(
-        _page_address(F.col("url")).alias("a"), F.explode(F.array(href, refresh)).alias("to")
+        page_address(F.col("url")).alias("a"), F.explode(F.array(_decoded(href), _decoded(refresh))).alias("to")
     )
     site = F.regexp_extract("a", "(?s)^(.*?://[^/?#]*)", 1)
     to = (
         F.when(F.col("to").contains("://"), F.col("to"))
         .when(F.col("to").startswith("//"), F.concat(F.regexp_extract("a", "(?s)^(.*?:)//", 1), "to"))
+        .when(F.col("to").startswith("?"), F.concat(F.regexp_extract("a", "(?s)^([^?]*)", 1), "to"))
         .when(F.col("to").startswith("/"), F.concat(site, "to"))
         .otherwise(F.concat(F.regexp_extract("a", "(?s)^([^?]*/)", 1), "to"))
     )
-    return found.filter("to != ''").select("a", _page_address(to).alias("b")).filter("a != b")
+    return found.filter("to != ''").select("a", page_address(to).alias("b")).filter("a != b")
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -85,7 +111,7 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """
     host, path = host_of("url"), path_of("url")
     judged = pages.select(
-        "page_id", _page_address(F.col("url")).alias("address"), host.alias("host"), path.alias("path"),
+        "page_id", page_address(F.col("url")).alias("address"), host.alias("host"), path.alias("path"),
         longest_rule(host, path, rules).alias("own"),
     )
     links = materialize(alias_links(pages).distinct(), "aliases")

@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from fundlake.llm import quality_rules
 from tests.llm.helpers import documents, prose
 
@@ -47,3 +49,19 @@ def test_verdicts_do_not_depend_on_the_order_of_rules(spark):
 
 def test_empty_table(spark):
     assert quality_rules.judge_quality(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_a_slow_rule_that_rejects_as_much_comes_last(spark):
+    docs = quality_rules.text_statistics(documents(spark, [prose(i, 300) for i in range(300)]))
+    words = F.col("stats.n_words")
+    slow = F.aggregate(F.sequence(F.lit(1), F.lit(3000)), F.lit(0), lambda total, i: total + i % 7) * words < 0
+    rules = {"a slow one": slow | (F.col("text") > "m"), "quick": F.col("text") > "m", "short": F.length("text") > 10}
+    for _ in range(3):
+        assert quality_rules.order_rules(docs, rules)[-1] == "a slow one"
+
+
+def test_clashing_columns_and_an_empty_table(spark):
+    docs = documents(spark, [prose(1, 80), None]).selectExpr("*", "'x' as stats", "1 as time")
+    rows = quality_rules.judge_quality(docs)
+    assert [row.stats.n_words for row in rows.orderBy("doc_id").collect()] == [80, 0]
+    assert quality_rules.judge_quality(docs.limit(0)).collect() == []

@@ -31,3 +31,18 @@ def test_aliases_share_a_block_unless_one_is_allowed(spark):
     assert {i: r[3] for i, r in judged(spark, pages).items()} == {
         1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "allow"
     }
+
+
+def test_links_reach_their_page_however_they_are_written(spark):
+    link = '<link rel="canonical" href="{}">'
+    bad = link.format("http://bad.net/x")
+    pages = [
+        (1, "http://a.com/p?x=1&y=2", bad), (2, "http://b.com/2", link.format("HTTP://A.com/p?x=1&amp;y=2#top")),
+        (3, "http://c.com/d/e/3", bad), (4, "http://C.com/d/f/4", link.format("../e/./3")), (5, "http://c.com/d/5", link.format("../../../d/e/3")),
+        (6, "http://e.com", bad), (7, "http://f.com/7", link.format("http://e.com/")), (8, "http://f.com/8", link.format("http://e.com/other")),
+    ]
+    # Repeated rows and columns with the names of the result.
+    table = spark.createDataFrame(pages + pages[:1], PAGES).selectExpr("*", "'x' as host", "'y' as verdict", "'z' as address")
+    found = [(row.page_id, row.verdict) for row in url_filter.judge_urls(table).collect()]
+    assert sorted(found) == [(1, "block"), (1, "block"), *[(i, "block") for i in range(2, 8)], (8, "allow")]
+    assert url_filter.judge_urls(table.limit(0)).collect() == []
