@@ -41,6 +41,8 @@ def read_ranks(path: str | None = None) -> bytes:
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         return file.read()
+#: First bytes of a piece whose last tokens are remembered: other pieces go on from there.
+HEAD = 6
 
 
 class PrefixEncoder:
@@ -54,6 +56,7 @@ class PrefixEncoder:
         self._splits: dict[bytes, tuple[bytes, bytes]] = {}
         self._fits: dict[tuple[int, int], bool] = {}
         self._known: dict[str, tuple[int, ...]] = {}
+        self._heads: dict[bytes, list[int]] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens that merge last into ``token``, of two or more bytes."""
@@ -111,9 +114,10 @@ class PrefixEncoder:
 
     def ids_from(self, last: list[int]) -> list[int]:
         """The encoding of a text, from the last tokens of its prefixes."""
-        ids, end = [], len(last)
+        ids: list[int] = []
+        end = len(last)
         while end:
-            ids.append(int(last[end - 1]))
+            ids.append(last[end - 1])
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
@@ -125,7 +129,13 @@ class PrefixEncoder:
             if found is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
-                found = known[piece] = tuple(self.ids_from(self.last_tokens(piece.encode("utf-8"))))
+                data = piece.encode("utf-8")
+                head = data[:HEAD]
+                if head not in self._heads:
+                    if len(self._heads) >= REMEMBERED:
+                        self._heads.clear()
+                    self._heads[head] = self.last_tokens(head)
+                found = known[piece] = tuple(self.ids_from(self.last_tokens(data, self._heads[head])))
             ids.extend(found)
         return ids
 
