@@ -111,12 +111,12 @@ def default_rules() -> dict[str, Column]:
 def order_rules(documents: DataFrame, rules: dict[str, Column], sample: int = SAMPLE_DOCUMENTS) -> list[str]:
     """Rule names by rejections per second on about ``sample`` documents, the best first.
 
-    The documents are those that the rules are for: the base keeps them. A rule's time
+    Those of them count that the rules are for: the base keeps them. A rule's time
     is what it adds to a job over the same rows that has no rule to apply. Each row
     counts ``TIMES`` times, and the faster of two runs counts, so that the time of
     starting a job hardly matters.
     """
-    some = bounded_sample(documents.filter(~base_failed()), F.col("doc_id"), sample).persist()
+    some = bounded_sample(documents, F.col("doc_id"), sample).filter(~base_failed()).persist()
     again = some.select("*", F.explode(F.sequence(F.lit(1), F.lit(TIMES))).alias("_time"))
 
     def run(rejects: Column) -> tuple[float, int]:
