@@ -4,8 +4,7 @@ Every fetch yields a figure (usable 32-bit scores of its first ten articles,
 summed and divided by ten). A new version starts at a ticker's first figured
 fetch and whenever the figure differs from the version in force. The history
 is kept together with the scores of every fetch, so a merge can place a late,
-out-of-order fetch correctly: only tickers with new fetches are rebuilt, and
-their superseded versions are closed.
+out-of-order fetch correctly.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from fundlake.functions.scalars import decimal_text_to_float
 from fundlake.operators.news import SENTIMENT_DIVISOR
 from fundlake.schemas import FEED_CAP
 from fundlake.sources import storage
+from fundlake.sources.buckets import BucketedTable
 
 FETCH_SCORES = T.StructType(
     [
@@ -74,57 +74,31 @@ def history_from_figures(figures: DataFrame) -> DataFrame:
 
 
 class SentimentHistory:
-    """A history table under ``root``, rewritten as numbered versions.
+    """A history table under ``root``, kept in buckets by ticker together with the scores it rests on.
 
-    Version ``v<n>`` holds two tables, ``scores`` and ``history``; it becomes
-    current when its commit marker exists, so readers never see a half-written merge.
+    A merge rewrites the buckets of the tickers it brings and leaves the others as they
+    are. If it stops between the two tables, repeating it completes the history.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self._scores = BucketedTable(spark, f"{root.rstrip('/')}/scores", FETCH_SCORES)
+        self._history = BucketedTable(spark, f"{root.rstrip('/')}/history", HISTORY)
 
-    def _versions(self) -> list[int]:
-        names = storage.list_children(self.spark, f"{self.root}/_commits")
-        return sorted(int(n) for n in names if n.isdigit())
-
-    def current_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
-
-    def _read(self, version: int, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/v{version}/{name}")
+    def history(self) -> DataFrame:
+        return self._history.read()
 
-    def scores(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], FETCH_SCORES)
-        return self._read(v, "scores", FETCH_SCORES)
+    def merge(self, news: DataFrame) -> None:
+        """Merge the articles in ``news``, closing the versions that newer fetches supersede.
 
-    def history(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], HISTORY)
-        return self._read(v, "history", HISTORY)
-
-    def merge(self, news: DataFrame) -> int:
-        """Merge the articles in ``news`` and commit a new version; returns its number.
-
-        Tickers without new articles keep their history rows as they are; the
-        others are rebuilt from all their scores, which closes any version a new
-        fetch supersedes. A fetch can arrive in several deliveries: its figure
-        covers all its articles so far. Articles already merged are ignored.
+        A fetch can arrive in several deliveries, also late: its figure covers all its
+        articles so far. Articles already merged are ignored.
         """
-        known = self.scores()
-        incoming = fetch_scores(news).join(known.select("fetch_id", "feed_pos"), ["fetch_id", "feed_pos"], "left_anti")
-        incoming = storage.materialize(incoming.select(*FETCH_SCORES.names), "incoming-scores")
-        touched = incoming.select("ticker").distinct()
-        scores = known.unionByName(incoming)
-        rebuilt = history_from_figures(fetch_figures(scores.join(touched, "ticker", "left_semi")))
-        kept = self.history().join(touched, "ticker", "left_anti")
-        version = (self.current_version() or 0) + 1
-        base = f"{self.root}/v{version}"
-        storage.write_table(scores, f"{base}/scores")
-        storage.write_table(kept.unionByName(rebuilt.select(*HISTORY.names)), f"{base}/history")
-        storage.write_marker(self.spark, f"{self.root}/_commits/{version}", str(version))
-        return version
+        incoming = storage.materialize(fetch_scores(news).select(*FETCH_SCORES.names), "incoming-scores")
+        buckets = self._scores.buckets_of(incoming)
+        if not buckets:
+            return
+        article = ["fetch_id", "feed_pos"]
+        known = self._scores.read(buckets)
+        new = incoming.join(known.select(*article), article, "left_anti").select(*FETCH_SCORES.names)
+        self._scores.replace(buckets, known.unionByName(new))
+        self._history.replace(buckets, history_from_figures(fetch_figures(self._scores.read(buckets))))
