@@ -6,7 +6,7 @@ many articles or price rows the day had.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.scalars import utc_date
@@ -83,16 +83,20 @@ def sentiment_lead_lag(days: DataFrame, profiles: DataFrame, max_lag: int = MAX_
     )
 
 
+def agreed_value(metric: str) -> Column:
+    """Aggregate over cleaned cells: the value of ``metric``, NULL if absent, unusable or in conflict."""
+    named = F.col("metric") == metric
+    value = F.when(named, F.col("value"))
+    return F.when((F.count(value) == F.count_if(named)) & (F.min(value) == F.max(value)), F.min(value))
+
+
 def trailing_earnings(lines: DataFrame) -> DataFrame:
     """Per statement fetch: its newest report date and the earnings per share of the year up to it.
 
     ``ttm_eps`` is NULL unless the year has exactly four report dates, each with
     one finite value of earnings per share.
     """
-    is_eps = F.col("metric") == BASIC_EPS
-    eps = F.when(is_eps, F.col("value"))
-    agreed = (F.count(eps) == F.count_if(is_eps)) & (F.min(eps) == F.max(eps))
-    dates = clean_cells(lines).groupBy("ticker", "fetched_at", "report_date").agg(F.when(agreed, F.min(eps)).alias("eps"))
+    dates = clean_cells(lines).groupBy("ticker", "fetched_at", "report_date").agg(agreed_value(BASIC_EPS).alias("eps"))
     # A fetch holds a handful of report dates.
     fetches = dates.groupBy("ticker", "fetched_at").agg(
         F.max("report_date").alias("report_date"),

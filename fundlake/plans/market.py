@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.operators import market
+from fundlake.operators import market, returns
 from fundlake.operators.news import daily_ticker_sentiment, distinct_articles, news_landing_rows
 from fundlake.operators.prices import share_price_landing
 from fundlake.plans.queries import star_tables
@@ -49,3 +49,25 @@ def sector_news_share(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = distinct_articles(tables.news_feed(spark, data_dir))
     monthly = materialize(market.sector_month_articles(articles, profiles), "sector-months")
     return market.sector_coverage(monthly, profiles)
+
+
+def company_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility, market beta and worst fall of every company with share prices."""
+    return returns.company_risk_report(_prices(spark, data_dir))
+
+
+def price_move_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large share price moves with the articles published around them."""
+    return returns.price_move_news(_prices(spark, data_dir), tables.news_feed(spark, data_dir))
+
+
+def monthly_company_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's news, earnings and valuation as known at month end, next to the following month's return."""
+    return returns.monthly_company_panel(
+        _prices(spark, data_dir), tables.statement_lines(spark, data_dir), tables.news_feed(spark, data_dir)
+    )
+
+
+def sentiment_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of five portfolios by each month's sentiment, earned in the month after."""
+    return returns.sentiment_portfolio_backtest(monthly_company_panel(spark, data_dir))

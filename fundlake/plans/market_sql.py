@@ -130,3 +130,104 @@ SELECT month, sector, n_articles, n_articles / sum(n_articles) OVER (PARTITION B
        CASE WHEN company_share > 0
             THEN n_articles / sum(n_articles) OVER (PARTITION BY month) / company_share END AS coverage
 FROM shares"""
+
+_RETURNS = f"""
+prices AS ({SHARE_PRICE_LANDING_SQL}),
+returns AS (
+  SELECT p.ticker, p.trade_date, p.close, e.trade_date AS previous_date, p.close / e.close - 1 AS day_return
+  FROM prices p ASOF LEFT JOIN prices e ON e.ticker = p.ticker AND e.trade_date < p.trade_date
+)"""
+
+COMPANY_RISK_REPORT_SQL = f"""
+WITH {_RETURNS},
+market AS (SELECT trade_date, avg(day_return) AS market_return FROM returns GROUP BY trade_date),
+falls AS (
+  SELECT p.ticker, p.trade_date, 1 - p.close / max(h.close) AS fall
+  FROM prices p JOIN prices h ON h.ticker = p.ticker AND h.trade_date <= p.trade_date GROUP BY p.ticker, p.trade_date, p.close
+),
+worst AS (
+  SELECT ticker, fall, trade_date FROM falls
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY round(fall, 12) DESC, trade_date) = 1
+),
+moved AS (
+  SELECT ticker, count(*) AS n, CASE WHEN count(*) > 1 THEN stddev_samp(day_return) END AS volatility,
+         CASE WHEN count(*) > 1 AND round(min(market_return), 12) < round(max(market_return), 12)
+              THEN regr_slope(day_return, market_return) END AS beta
+  FROM returns JOIN market USING (trade_date) WHERE day_return IS NOT NULL GROUP BY ticker
+)
+SELECT w.ticker, coalesce(m.n, 0) AS n_returns, m.volatility, m.beta, w.fall AS max_drawdown,
+       CASE WHEN w.fall > 0 THEN w.trade_date END AS trough_date
+FROM worst w LEFT JOIN moved m ON m.ticker = w.ticker"""
+
+_SCORE = """CASE WHEN regexp_full_match(trim(overall_sentiment_score), '[+-]?[0-9.]+([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(overall_sentiment_score AS DOUBLE) END"""
+
+PRICE_MOVE_NEWS_SQL = f"""
+WITH {_RETURNS},
+moves AS (SELECT * FROM returns WHERE round(abs(day_return), 9) >= 0.05),
+stories AS (
+  SELECT url, title, TRY_STRPTIME(time_published, '%Y%m%dT%H%M%S') AT TIME ZONE 'UTC' AS published_at, {_SCORE} AS score
+  FROM news_feed WHERE url IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC, feed_pos) = 1
+),
+about AS (
+  SELECT url, ticker FROM news_feed UNION SELECT url, unnest(ticker_sentiment).ticker FROM news_feed
+),
+articles AS (
+  SELECT a.ticker, s.*, CAST(s.published_at AT TIME ZONE 'UTC' AS DATE) AS pub_date
+  FROM about a JOIN stories s ON s.url = a.url WHERE s.published_at IS NOT NULL
+)
+SELECT m.ticker, m.trade_date, m.day_return, a.url, a.title, a.published_at, a.score
+FROM moves m LEFT JOIN articles a ON a.ticker = m.ticker AND a.pub_date BETWEEN m.previous_date AND m.trade_date"""
+
+MONTHLY_COMPANY_PANEL_SQL = f"""
+WITH prices AS ({SHARE_PRICE_LANDING_SQL}),
+ends AS (
+  SELECT ticker, CAST(date_trunc('month', trade_date) AS DATE) AS month, max(trade_date) AS as_of, max_by(close, trade_date) AS close
+  FROM prices GROUP BY ALL
+),
+occurrences AS (
+  SELECT e.ticker, e.month, e.as_of, n.time_published, {_SCORE} AS score
+  FROM ends e JOIN news_feed n ON n.ticker = e.ticker AND CAST(n.fetched_at AT TIME ZONE 'UTC' AS DATE) <= e.as_of
+  QUALIFY row_number() OVER (PARTITION BY e.ticker, e.month, n.url ORDER BY n.fetched_at DESC, n.fetch_id DESC, n.feed_pos) = 1
+),
+news AS (
+  SELECT ticker, month, count(*) AS n_articles, avg(score) AS mean_score FROM occurrences
+  WHERE CAST(TRY_STRPTIME(time_published, '%Y%m%dT%H%M%S') AS DATE) BETWEEN as_of - 29 AND as_of
+  GROUP BY ticker, month
+),
+margins AS (
+  SELECT ticker, fetched_at, CAST(period_end AT TIME ZONE 'UTC' AS DATE) AS report_date, metric, min(value) AS value
+  FROM statement_lines WHERE metric IN ('Net Income', 'Total Revenue') GROUP BY ALL
+  HAVING count(*) FILTER (WHERE value IS NOT NULL AND isfinite(value)) = count(*) AND min(value) = max(value)
+)
+SELECT e.ticker, e.month, e.as_of, e.close, e.close / b.close - 1 AS last_return, coalesce(n.n_articles, 0) AS n_articles,
+       n.mean_score, p.report_date, CASE WHEN r.value <> 0 THEN i.value / r.value END AS net_margin, p.price_earnings,
+       a.close / e.close - 1 AS next_return
+FROM ends e
+LEFT JOIN ends b ON b.ticker = e.ticker AND b.month = e.month - INTERVAL 1 MONTH
+LEFT JOIN ends a ON a.ticker = e.ticker AND a.month = e.month + INTERVAL 1 MONTH
+LEFT JOIN news n ON n.ticker = e.ticker AND n.month = e.month
+LEFT JOIN ({PRICE_EARNINGS_HISTORY_SQL}) p ON p.ticker = e.ticker AND p.trade_date = e.as_of
+LEFT JOIN margins i ON i.ticker = e.ticker AND i.fetched_at = p.statement_fetched_at AND i.report_date = p.report_date
+  AND i.metric = 'Net Income'
+LEFT JOIN margins r ON r.ticker = e.ticker AND r.fetched_at = p.statement_fetched_at AND r.report_date = p.report_date
+  AND r.metric = 'Total Revenue'"""
+
+SENTIMENT_PORTFOLIO_BACKTEST_SQL = f"""
+WITH used AS (
+  SELECT month, ticker, round(mean_score, 12) AS score, next_return FROM ({MONTHLY_COMPANY_PANEL_SQL})
+  WHERE mean_score IS NOT NULL AND next_return IS NOT NULL
+),
+months AS (SELECT month, count(*) AS n, avg(next_return) AS of_all FROM used GROUP BY month),
+placed AS (
+  SELECT u.month, u.next_return, m.of_all,
+         CAST(1 + (5 * (SELECT count(*) FROM used l WHERE l.month = u.month AND l.score < u.score)) // m.n AS INTEGER) AS portfolio
+  FROM used u JOIN months m ON m.month = u.month
+),
+earned AS (
+  SELECT month, portfolio, count(*) AS n_companies, avg(next_return) AS portfolio_return, avg(next_return) - min(of_all) AS excess_return
+  FROM placed GROUP BY month, portfolio
+)
+SELECT *, (SELECT product(1 + b.portfolio_return) FROM earned b WHERE b.portfolio = e.portfolio AND b.month <= e.month) AS value
+FROM earned e"""
