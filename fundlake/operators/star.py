@@ -15,7 +15,7 @@ from fundlake.operators import news as news_ops
 from fundlake.operators import quality
 from fundlake.operators.ordering import number_rows
 from fundlake.operators.statements import report_metrics
-from fundlake.schemas import STAR_JOIN_COLUMNS
+from fundlake.schemas import DIM_REPORT, DIM_TICKER, STAR_JOIN_COLUMNS
 
 # Tickers per numbering block of the fact table; bounds the rows any one task
 # numbers, while the running offset runs over one row per block.
@@ -145,3 +145,23 @@ def build_star(inputs: StarInputs) -> Star:
         fact_analysis=fact,
         exclusions=exclusions,
     )
+
+
+def star_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Rows that a newer star inserts, updates and deletes in the two dimensions of an older one.
+
+    A row has the newer values, or the older ones for a delete; columns that its table lacks are NULL.
+    """
+    changes = []
+    for name, schema, keys in (("dim_ticker", DIM_TICKER, ["ticker"]), ("dim_report", DIM_REPORT, ["ticker", "report_date"])):
+        row = F.struct(*schema.names)
+        old, new = before[name].select(*keys, row.alias("old")), after[name].select(*keys, row.alias("new"))
+        change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+        changes.append(
+            old.join(new, keys, "full")
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(F.lit(name).alias("table_name"), change.alias("change"), F.coalesce("new", "old").alias("row"))
+            .select("table_name", "change", "row.*")
+        )
+    columns = ["table_name", "ticker", "report_date", "change", *DIM_TICKER.names[1:], *DIM_REPORT.names[2:]]
+    return changes[0].unionByName(changes[1], allowMissingColumns=True).select(*columns)

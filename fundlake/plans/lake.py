@@ -34,6 +34,7 @@ from fundlake.operators import payloads as payload_ops
 from fundlake.operators import quality
 from fundlake.operators.star import STAR_NEWS_COLUMNS, Star, StarInputs, build_star, fact_analysis
 from fundlake.operators.star import dim_report as dim_report_op
+from fundlake.operators.star import star_changes
 from fundlake.operators.statements import statement_landing_rows
 from fundlake.operators.universe import universe_from_pages
 from fundlake.schemas import (
@@ -238,6 +239,19 @@ def served_view(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def change_feed(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    """What the current snapshot changed in the one published before it, for a warehouse to follow.
+
+    Written once, next to the current star.
+    """
+    before, current = [m.split("-", 1)[1] for m in sorted(storage.list_children(spark, paths.published))[-2:]]
+    folder = f"{paths.snapshot(current)}/changes"
+    changes = star_changes(read_snapshot(spark, paths, before), read_snapshot(spark, paths, current))
+    if not storage.path_exists(spark, f"{folder}/_SUCCESS"):
+        storage.write_table(changes, folder)
+    return spark.read.schema(changes.schema).parquet(folder)
+
+
 def _publish(spark: SparkSession, paths: LakePaths, snapshot_id: str) -> None:
     if published_snapshot(spark, paths) == snapshot_id:
         return

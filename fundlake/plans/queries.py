@@ -9,6 +9,7 @@ they wrote, read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import graph, learning, news as news_ops, payloads as payload_ops
 from fundlake.operators import prices, quality, sketches, statements as stmt_ops, views
 from fundlake.operators import star as star_ops
+from fundlake.operators.reconciliation import load_reconciliation as reconcile
 from fundlake.operators.star import STAR_NEWS_COLUMNS, StarInputs, build_star, company_enrich as enrich_op
 from fundlake.operators.star import sentiment_lookup as lookup_op
 from fundlake.operators.universe import universe_from_pages
@@ -25,6 +27,9 @@ from fundlake.schemas import STATEMENT_LANDING_COLUMNS
 from fundlake.sources import storage, tables
 from fundlake.sources.export import export_manifest
 
+#: When the second of two deliveries starts, unless a query is told otherwise.
+REFRESH_CUTOFF = "2024-10-01T00:00:00Z"
+
 
 # ---------------------------------------------------------------- shared inputs
 
@@ -149,23 +154,47 @@ def star_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.served_view(lake.read_published_star(spark, paths))
 
 
-def lake_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01T00:00:00Z") -> DataFrame:
-    """The star after each of two deliveries: what was fetched before ``cutoff``, and the rest.
+def _deliveries(spark: SparkSession, data_dir: str, cutoff: str) -> Iterator[lake.LakePaths]:
+    """A lake after each of two deliveries: what was fetched before ``cutoff``, and the rest.
 
     The first delivery founds the lake; the second refreshes what the lake holds.
     """
     paths = lake.LakePaths(storage.new_work_dir(spark, "deliveries"))
     everything = lake.read_delivery(spark, data_dir)
     early = F.col("fetched_at") < F.lit(cutoff).cast("timestamp")
-    stars = []
     for run, part in ((1, early), (2, ~early)):
         delivery = lake.Delivery(**{name: getattr(everything, name).where(part) for name in lake.RAW_TABLES})
         lake.receive(spark, delivery, paths, f"delivery-{run}")
-        star = lake.served_view(lake.read_published_star(spark, paths))
-        stars.append(star.select(F.lit(run).alias("run"), "*"))
+        yield paths
+
+
+def lake_refresh(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """The star after each of two deliveries: what was fetched before ``cutoff``, and the rest."""
+    stars = [
+        lake.served_view(lake.read_published_star(spark, paths)).select(F.lit(run).alias("run"), "*")
+        for run, paths in enumerate(_deliveries(spark, data_dir, cutoff), start=1)
+    ]
     return stars[0].unionByName(stars[1])
 
 
+def star_change_feed(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """What a refresh with the rows fetched since ``cutoff`` inserts, updates and deletes in the star."""
+    *_, paths = _deliveries(spark, data_dir, cutoff)
+    return lake.change_feed(spark, paths)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fetched rows a star build loads, and what becomes of the rest."""
+    star = _star(spark, data_dir)
+    return reconcile(
+        star.inputs.universe,
+        _materialized(quality.excluded_tickers(star.exclusions), "excluded"),
+        tables.statement_lines(spark, data_dir),
+        tables.news_feed(spark, data_dir),
+        tables.company_profiles(spark, data_dir),
+    )
+
+
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the star; return the export plan for a SQL warehouse (tables, keys, rows)."""
     paths = lake.build_lake(spark, data_dir, storage.new_work_dir(spark, "export"))

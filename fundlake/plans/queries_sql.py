@@ -648,6 +648,57 @@ SELECT 1 AS run, * FROM ({_with(*_FIRST_DELIVERY, *_NEWEST_STAR)} SELECT * FROM
 UNION ALL
 SELECT 2 AS run, * FROM ({_with(*_NEWEST_STAR)} SELECT * FROM star_join)"""
 
+STAR_CHANGE_FEED_SQL = f"""
+WITH first_companies AS ({_with(*_FIRST_DELIVERY, *_NEWEST_STAR)} SELECT * FROM dim_ticker),
+first_reports AS ({_with(*_FIRST_DELIVERY, *_NEWEST_STAR)} SELECT * FROM dim_report),
+companies AS ({_with(*_NEWEST_STAR)} SELECT * FROM dim_ticker),
+reports AS ({_with(*_NEWEST_STAR)} SELECT * FROM dim_report),
+both_stars AS (
+  SELECT 'dim_ticker' AS table_name, ticker, NULL AS report_date, company_name, sector, average_sentiment,
+         NULL AS total_revenue, NULL AS net_income, NULL AS total_expenses, NULL AS gross_profit, NULL AS eps, 1 AS run
+  FROM first_companies
+  UNION ALL SELECT 'dim_ticker', ticker, NULL, company_name, sector, average_sentiment, NULL, NULL, NULL, NULL, NULL, 2 FROM companies
+  UNION ALL SELECT 'dim_report', ticker, report_date, NULL, NULL, NULL, total_revenue, net_income, total_expenses, gross_profit, eps, 1
+  FROM first_reports
+  UNION ALL SELECT 'dim_report', ticker, report_date, NULL, NULL, NULL, total_revenue, net_income, total_expenses, gross_profit, eps, 2
+  FROM reports
+),
+unlike AS (  -- rows that the other star does not have just so
+  SELECT * EXCLUDE (run), min(run) AS run FROM both_stars GROUP BY ALL HAVING count(*) = 1
+)
+SELECT table_name, ticker, report_date,
+       CASE WHEN count(*) OVER key = 2 THEN 'update' WHEN run = 2 THEN 'insert' ELSE 'delete' END AS change,
+       company_name, sector, average_sentiment, total_revenue, net_income, total_expenses, gross_profit, eps
+FROM unlike WINDOW key AS (PARTITION BY table_name, ticker, report_date)
+QUALIFY run = max(run) OVER key"""
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH universe AS ({UNIVERSE_INGEST_SQL}),
+excluded AS ({EXCLUDED_TICKERS_SQL}),
+articles AS (
+  SELECT *, row_number() OVER (PARTITION BY n) > 1 AS repeated FROM news_feed n
+),
+scores AS ({SENTIMENT_SCORES_SQL}),
+rows AS (
+  SELECT 'news_feed' AS table_name, n.ticker, n.repeated,
+         (n.fetched_at, n.fetch_id) < max((n.fetched_at, n.fetch_id)) OVER (PARTITION BY n.ticker) AS superseded,
+         n.feed_pos NOT BETWEEN 0 AND 9 AS beyond_cap, s.score IS NULL AS unused
+  FROM articles n LEFT JOIN scores s ON s.ticker = n.ticker AND s.feed_pos = n.feed_pos
+  UNION ALL
+  SELECT 'statement_lines', ticker, row_number() OVER (PARTITION BY ticker, metric, period_end, value, fetched_at) > 1,
+         fetched_at < max(fetched_at) OVER (PARTITION BY ticker), false,
+         metric NOT IN ('Total Revenue', 'Total Expenses', 'Net Income', 'Basic EPS')
+  FROM statement_lines
+  UNION ALL
+  SELECT 'company_profiles', ticker, row_number() OVER (PARTITION BY p) > 1, false, false, false FROM company_profiles p
+)
+SELECT table_name,
+       CASE WHEN repeated THEN 'repeated' WHEN superseded THEN 'superseded' WHEN beyond_cap THEN 'beyond_cap'
+            WHEN ticker NOT IN (SELECT ticker FROM universe) THEN 'outside_universe'
+            WHEN ticker IN (SELECT ticker FROM excluded) THEN 'excluded' WHEN unused THEN 'unused' ELSE 'loaded' END AS outcome,
+       count(*) AS n_rows, count(DISTINCT ticker) AS n_tickers
+FROM rows GROUP BY ALL"""
+
 SHARE_PRICE_LANDING_SQL = """
 SELECT ticker, trade_date, close, volume, fetched_at FROM (
   SELECT *, row_number() OVER (
