@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,13 @@ def test_landing_overwrites_only_landed_tickers(spark, tiny, scratch):
     assert {t: n for t, n in after.items() if t != one} == {t: n for t, n in before.items() if t != one}
 
 
+def test_files_of_a_landing_do_not_grow_with_its_tickers(spark, tiny, scratch):
+    paths = lake.build_lake(spark, tiny, scratch)
+    for landing, rows in ((paths.statements, lake.read_statement_landing(spark, paths)), (paths.news, lake.read_news_landing(spark, paths))):
+        files = list(Path(landing).rglob("*.parquet"))
+        assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions")) < rows.select("ticker").distinct().count()
+
+
 def test_a_star_failing_its_audits_is_not_published(spark, tiny, scratch):
     import dataclasses
 
