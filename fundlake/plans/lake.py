@@ -198,6 +198,14 @@ def land_payloads(spark: SparkSession, payloads: DataFrame, paths: LakePaths) ->
     )
 
 
+def take_over_ticker_folders(spark: SparkSession, landing: str, schema: T.StructType) -> None:
+    """Bring a landing kept as ``ticker=<value>`` folders into buckets, once; the folders stay."""
+    table = BucketedTable(spark, landing, schema)
+    if table.state["slots"] or not any(name.startswith("ticker=") for name in storage.list_children(spark, landing)):
+        return
+    table.replace_tickers(spark.read.schema(schema).option("basePath", landing).parquet(f"{landing}/ticker=*"))
+
+
 def read_news_landing(spark: SparkSession, paths: LakePaths) -> DataFrame:
     return BucketedTable(spark, paths.news, NEWS_LANDING).read()
 
@@ -485,6 +493,8 @@ def receive(spark: SparkSession, delivery: Delivery, paths: LakePaths, snapshot_
         for source, rows, reason in (("statements", no_reports, quality.NO_REPORTS), ("news", no_news, quality.NO_NEWS)):
             storage.write_table(rows.select("ticker", F.lit(reason).alias("reason"), "universe_pos"), paths.rejects(source))
 
+    take_over_ticker_folders(spark, paths.statements, STATEMENT_LANDING)
+    take_over_ticker_folders(spark, paths.news, NEWS_LANDING)
     landings = []
     if delivery.pages is not None or not storage.path_exists(spark, paths.universe):
         landings.append(lambda: step("universe", pages))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import quality
 from fundlake.operators.star import fact_analysis
 from fundlake.plans import lake, queries
+from fundlake.schemas import STATEMENT_LANDING
 from fundlake.sources import storage, tables
 
 
@@ -142,6 +143,15 @@ def test_landing_overwrites_only_landed_tickers(spark, tiny, scratch):
     assert {t: n for t, n in after.items() if t != one} == {t: n for t, n in before.items() if t != one}
 
 
+def test_landings_in_ticker_folders_are_taken_over_once(spark, scratch):
+    paths = lake.LakePaths(scratch)
+    rows = [(ticker, dt.date(2024, 3, 31), {"Net Income": 1.0}, False, None) for ticker in ("0700", "BRK.B")]
+    spark.createDataFrame(rows, STATEMENT_LANDING).write.partitionBy("ticker").parquet(paths.statements)
+    for _ in range(2):
+        lake.take_over_ticker_folders(spark, paths.statements, STATEMENT_LANDING)
+        assert sorted(map(tuple, lake.read_statement_landing(spark, paths).collect())) == [row[:4] for row in rows]
+
+
 def test_files_of_a_landing_do_not_grow_with_its_tickers(spark, tiny, scratch):
     paths = lake.build_lake(spark, tiny, scratch)
     for landing, rows in ((paths.statements, lake.read_statement_landing(spark, paths)), (paths.news, lake.read_news_landing(spark, paths))):
