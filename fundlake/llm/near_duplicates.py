@@ -9,10 +9,10 @@ connected pairs form one class.
 
 Inside a bucket every text is compared with its most central text first, so
 copies that each resemble one original, but not one another, meet it. Classes are
-then drawn over all buckets, and only buckets with texts of several classes go on:
-further texts of them are compared with all those of other classes. Large buckets
-are split more finely each time, so a bucket of any size costs a number of
-comparisons in proportion to it.
+then drawn over all buckets. Where texts of several classes are left in a bucket,
+each of them is compared with all those of other classes, so no two texts that share
+a bucket go unjudged. Word counts rule out most of these pairs before the words are
+aligned. Large buckets are dealt out in blocks, each pair of blocks on its own.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -37,10 +37,10 @@ LEAST_SIMILARITY = 0.8
 SKETCHES, SAMPLED = 16, 2
 #: Numbers that sum up the shingles of a text, to find the centre of a bucket.
 SUMMED = 16
-#: Texts of a bucket that all others are compared with at once, after the first one.
-HEADS = 8
-#: Buckets of more texts than this are split before they are compared again.
-SMALL = 8
+#: Numbers that the words of a text are counted in, to rule out pairs with too few common words.
+COUNTED = 64
+#: Words of the texts in one block of a bucket, about; two blocks are in memory at once.
+BLOCK_WORDS = 200_000
 
 _NOT_WORD = re.compile(r"\W+")
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -180,59 +180,107 @@ def _similar(least: float):
 
 
 def _crowded(groups: DataFrame) -> DataFrame:
-    """``groups`` less the buckets whose texts are of one class, with ``crowd``, the texts of a
-    bucket, and ``off``, how far each is from the bucket's centre."""
-    mark = F.xxhash64("class")
+    """``groups`` less the buckets of one text, with ``off``, how far each text is from the bucket's centre."""
     sums = [F.sum(F.col("summary")[i]).alias(f"sum{i}") for i in range(SUMMED)]
-    marks = groups.groupBy("bucket").agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.count("*").alias("crowd"), *sums)
+    centres = groups.groupBy("bucket").agg(F.count("*").alias("crowd"), *sums).filter("crowd > 1")
     off = reduce(Column.__add__, [F.pow(F.col("summary")[i] - F.col(f"sum{i}") / F.col("crowd"), 2) for i in range(SUMMED)])
-    return groups.join(marks.filter("low != high"), "bucket").select("bucket", "crowd", "text_id", "words", "class", off.alias("off"))
+    return groups.join(centres, "bucket").select("bucket", "text_id", "words", off.alias("off"))
+
+
+def _unjudged(crowded: DataFrame, heads: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts of buckets in which several classes are left, by the blocks to compare: ``low, high``.
+
+    A text comes once for every pair of blocks that its own ``block`` is part of. Texts of
+    the class of the bucket's head are not compared with one another, so their blocks only
+    meet those of other texts. The head has met its whole bucket.
+    """
+    others = crowded.join(heads.select("bucket", "head"), "bucket").filter("text_id != head")
+    of_head = classes.select(F.col("text_id").alias("head"), F.col("class").alias("main"))
+    placed = others.join(classes, "text_id", "left").join(of_head, "head", "left").select(
+        "bucket", "text_id", "words", F.coalesce("class", "text_id").alias("class"), F.coalesce("main", "head").alias("main"),
+    )
+    placed = materialize(placed, "placed-texts")
+    apart = F.col("class") != F.col("main")
+    sizes = placed.groupBy("bucket").agg(
+        F.min("class").alias("least"), F.max("class").alias("most"),
+        F.sum(F.when(apart, F.col("words")).otherwise(0)).alias("apart_words"), F.sum("words").alias("all_words"),
+    ).filter("least != most")
+    n_apart = F.ceil(F.col("apart_words") / BLOCK_WORDS)
+    n_main = F.when(F.col("all_words") > BLOCK_WORDS, F.ceil((F.col("all_words") - F.col("apart_words")) / BLOCK_WORDS)).otherwise(0)
+    spread = F.xxhash64("text_id", "bucket")
+    counted = placed.join(sizes.select("bucket", n_apart.alias("n_apart"), n_main.alias("n_main")), "bucket")
+    own = F.when(apart, F.pmod(spread, "n_apart")).when(F.col("n_main") > 0, F.col("n_apart") + F.pmod(spread, F.greatest("n_main", F.lit(1))))
+    partners = F.when(apart, F.col("n_apart") + F.col("n_main")).otherwise(F.col("n_apart"))
+    blocks = counted.select("bucket", "text_id", "class", F.coalesce(own, F.lit(0)).alias("block"), partners.alias("partners"))
+    met = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    return met.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "text_id", F.col("class").alias("of_class"))
+
+
+def _links_between_classes(texts: list, least: float) -> list[tuple[str, str]]:
+    """Links that join the classes of ``texts``, which share a bucket.
+
+    Texts of two blocks are compared across the blocks only. Pairs that share the
+    bucket of an earlier sketch function are judged there.
+    """
+    words = [words_of(text.text) for text in texts]
+    sizes, numbers = np.array([len(x) for x in words]), {}
+    counts = np.stack([np.bincount([numbers.setdefault(w, len(numbers)) % COUNTED for w in x], minlength=COUNTED) for x in words])
+    classes = np.unique([text.of_class for text in texts], return_inverse=True)[1]
+    blocks = np.array([text.block for text in texts])
+    sketches = np.stack([text.buckets for text in texts])
+    sketches = sketches[:, : np.flatnonzero(sketches[0] == texts[0].bucket)[0]]
+    links = []
+    for i in range(len(texts) - 1):
+        wanted = classes[i + 1 :] != classes[i]
+        if texts[i].low != texts[i].high:
+            wanted &= blocks[i + 1 :] != blocks[i]
+        others = np.flatnonzero(wanted) + i + 1
+        # Each word that does not align is counted in one of the texts only.
+        differ = np.abs(counts[others] - counts[i]).sum(axis=1)
+        near = differ * (1 + least) <= (sizes[others] + sizes[i]) * (1 - least) + 1e-6
+        others, differ = others[near], differ[near]
+        new = ~(sketches[others] == sketches[i]).any(axis=1)
+        others = others[new][np.argsort(differ[new], kind="stable")]
+        places = places_of(words[i]) if len(others) else {}
+        for j in others:
+            if classes[j] != classes[i] and aligned_similarity(places, len(words[i]), words[j], least) >= least:
+                links.append((min(texts[i].text_id, texts[j].text_id), max(texts[i].text_id, texts[j].text_id)))
+                classes[classes == classes[j]] = classes[i]
+    return links
 
 
 def similar_texts(texts: DataFrame, documents: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Links ``a, b`` between different texts that are at least ``least`` similar.
 
     ``texts`` has ``text_id, words, buckets, summary``, one row per text;
-    ``documents`` holds the texts. Texts of one class need not be linked directly.
+    ``documents`` holds the texts. All texts that share a bucket and are as similar are in
+    one class of linked texts; those of one class need not be linked directly.
     """
-    own = F.col("text_id").alias("class")
-    groups = texts.select("text_id", "words", "summary", own, F.explode("buckets").alias("bucket"))
-    stored, links, classes = None, None, None
-    judge = _similar(least)
-    for turn in count(1):
-        crowded = materialize(_crowded(groups), "crowded")
-        if crowded.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("text_id", "bucket"), F.lit(HEADS if turn > 1 else 1)).alias("slot")
-        heads = materialize(crowded.groupBy("bucket", slot).agg(F.min(F.struct("off", "text_id", "words", "class")).alias("head")).select(
-            "bucket", F.col("head.text_id").alias("a"), F.col("head.words").alias("size"), F.col("head.class").alias("of"),
-        ), "heads")
-        possible = (F.col("class") != F.col("of")) & (F.least("size", "words") >= least * F.greatest("size", "words"))
-        pairs = crowded.join(heads, "bucket").filter(possible).select(
-            F.least("a", "text_id").alias("a"), F.greatest("a", "text_id").alias("b")
-        ).distinct()
-        if stored is None:
-            # Later turns compare texts of these buckets only.
-            wanted = crowded.select("text_id").distinct()
-            whole = documents.select(text_key().alias("text_id"), "text").groupBy("text_id").agg(F.first("text").alias("text"))
-            stored = materialize(whole.join(wanted, "text_id", "left_semi"), "texts")
-        right = pairs.join(stored.withColumnRenamed("text_id", "b").withColumnRenamed("text", "right"), "b")
-        both = right.join(stored.withColumnRenamed("text_id", "a").withColumnRenamed("text", "left"), "a")
-        found = both.select("a", "b", judge("left", "right").alias("similar")).filter("similar").select("a", "b")
-        found = materialize(found, "similar")
-        links = found if links is None else links.union(found)
-        # A head has met its whole bucket and leaves it; all others stay.
-        split = F.when(F.col("crowd") > SMALL, F.xxhash64("bucket", F.col("buckets")[turn % SKETCHES])).otherwise(F.col("bucket"))
-        if classes is None or not found.isEmpty():
-            classes = materialize(connected_components(links).select(F.col("node").alias("text_id"), "component"), "classes")
-        known = texts.join(classes, "text_id", "left").select("text_id", "buckets", "summary", F.coalesce("component", "text_id").alias("class"))
-        left = crowded.select("bucket", "crowd", "text_id", "words").join(
-            heads.select("bucket", F.col("a").alias("text_id")), ["bucket", "text_id"], "left_anti"
-        )
-        groups = left.join(known, "text_id").select("text_id", "words", "summary", "class", split.alias("bucket"))
-    if links is None:
-        return texts.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0)
-    return links.distinct()
+    crowded = materialize(_crowded(texts.select("text_id", "words", "summary", F.explode("buckets").alias("bucket"))), "crowded")
+    heads = materialize(crowded.groupBy("bucket").agg(F.min(F.struct("off", "text_id", "words")).alias("head")).select(
+        "bucket", F.col("head.text_id").alias("head"), F.col("head.words").alias("size"),
+    ), "heads")
+    possible = (F.col("text_id") != F.col("head")) & (F.least("size", "words") >= least * F.greatest("size", "words"))
+    pairs = crowded.join(heads, "bucket").filter(possible).select(
+        F.least("head", "text_id").alias("a"), F.greatest("head", "text_id").alias("b")
+    ).distinct()
+    whole = documents.select(text_key().alias("text_id"), "text").groupBy("text_id").agg(F.first("text").alias("text"))
+    wanted = texts.select("text_id", "buckets").join(crowded.select("text_id").distinct(), "text_id", "left_semi")
+    stored = materialize(whole.join(wanted, "text_id"), "texts")
+    right = pairs.join(stored.select(F.col("text_id").alias("b"), F.col("text").alias("right")), "b")
+    both = right.join(stored.select(F.col("text_id").alias("a"), F.col("text").alias("left")), "a")
+    found = both.select("a", "b", _similar(least)("left", "right").alias("similar")).filter("similar").select("a", "b")
+    found = materialize(found, "similar")
+    classes = materialize(connected_components(found).select(F.col("node").alias("text_id"), F.col("component").alias("class")), "classes")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        links = [link for _, met in groupby(rows, lambda row: row[:3]) for link in _links_between_classes(list(met), least)]
+        yield pd.DataFrame(links, columns=["a", "b"], dtype=object)
+
+    blocks = ["bucket", "low", "high"]
+    met = _unjudged(crowded, heads, classes).join(stored, "text_id").select(*blocks, "block", "text_id", "of_class", "text", "buckets")
+    return found.union(met.repartition(*blocks).sortWithinPartitions(*blocks).mapInPandas(compare, "a string, b string"))
 
 
 def duplicate_classes(documents: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:

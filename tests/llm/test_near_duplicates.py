@@ -103,6 +103,24 @@ def test_near_copies_of_short_texts_are_found(spark):
     assert len(set(found.values())) >= 100
 
 
+@pytest.mark.parametrize("block_words", [nd.BLOCK_WORDS, 500])
+def test_all_texts_of_a_large_bucket_are_compared(spark, monkeypatch, block_words):
+    monkeypatch.setattr(nd, "BLOCK_WORDS", block_words)
+    # Made-up texts: 30 pairs of near copies and a group of 20, which share one bucket and no other.
+    texts = [text for i in range(30) for text in (prose(i, 60), changed(prose(i, 60), 5, 40))]
+    texts += [changed(prose(99, 60), i) for i in range(20)]
+    docs = documents(spark, texts)
+    keys = {r.doc_id: r.text_id for r in docs.select("doc_id", nd.text_key().alias("text_id")).collect()}
+    rows = [(keys[i], 60, [7, *range(100 * i + 100, 100 * i + 115)], [i % 5] * nd.SUMMED) for i in range(len(texts))]
+    sketched = spark.createDataFrame(rows, "text_id string, words int, buckets array<long>, summary array<int>")
+    links = nd.similar_texts(sketched, docs)
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert links.count() == links.distinct().count()
+    assert all(found[keys[2 * i]] == found[keys[2 * i + 1]] for i in range(30))
+    assert len({found[keys[i]] for i in range(60, 80)}) == 1
+    assert len(set(found.values())) == 31
+
+
 def test_empty_table(spark):
     assert nd.duplicate_classes(documents(spark, ["a"]).limit(0)).count() == 0
 
