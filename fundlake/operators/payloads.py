@@ -8,7 +8,7 @@ JSON reader would otherwise re-format it (``0.10`` would read back as ``0.1``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,15 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END = "~end~"
 
 
+def _computed_once(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """``rows`` with ``value`` as a generated column.
+
+    A plain column would be merged into every expression and filter that reads it,
+    and a response would be parsed once for each.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when usable), ``n_articles`` and ``feed_texts`` to each payload row.
 
@@ -39,11 +48,11 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     """
     quoted = F.regexp_replace("payload", SCORE_NUMBER_PATTERN, '$1"$2"')
     values = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',"{END}"]')), "array<string>", STRICT)
-    parsed = payloads.withColumn("_values", values)
+    parsed = _computed_once(payloads, values, "_values")
     whole = (F.size("_values") == 2) & (F.get("_values", F.lit(1)) == END)
     is_object = F.col("payload").rlike(r"^\s*\{")
     feed = F.when(whole & is_object, F.from_json(F.get("_values", F.lit(0)), "feed array<string>", STRICT)["feed"])
-    parsed = parsed.withColumn("feed_texts", feed)
+    parsed = _computed_once(parsed, feed, "feed_texts")
     n_articles = F.size("feed_texts")
     reason = (
         F.when(~F.coalesce(whole, F.lit(False)), F.lit(NOT_JSON))
@@ -59,16 +68,11 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("fetch_id", "ticker", "fetched_at", "reason")
 
 
-def payload_articles(payloads: DataFrame, cap: int | None = None) -> DataFrame:
-    """One row per article of every usable payload, feed_pos its 0-based index.
-
-    An element that is no object gives a row without values. With ``cap`` only the first ``cap`` articles are kept; the array is sliced
-    before it is exploded, so dropped articles are never materialised.
-    """
-    usable = classify_payloads(payloads).where(F.col("reason").isNull())
+def _articles(usable: DataFrame, cap: int | None) -> DataFrame:
+    """One row per element of ``feed_texts``, of the first ``cap`` ones if given."""
     feed = F.col("feed_texts") if cap is None else F.slice("feed_texts", 1, cap)
     texts = usable.select("fetch_id", "ticker", "fetched_at", F.posexplode(feed).alias("feed_pos", "text"))
-    exploded = texts.withColumn("a", F.from_json("text", ARTICLE))
+    exploded = _computed_once(texts, F.from_json("text", ARTICLE), "a")
     return exploded.select(
         "fetch_id",
         "ticker",
@@ -78,11 +82,19 @@ def payload_articles(payloads: DataFrame, cap: int | None = None) -> DataFrame:
     )
 
 
+def payload_articles(payloads: DataFrame, cap: int | None = None) -> DataFrame:
+    """One row per article of every usable payload, feed_pos its 0-based index.
+
+    An element that is no object gives a row without values. With ``cap`` only the first ``cap`` articles are kept; the array is sliced
+    before it is exploded, so dropped articles are never materialised.
+    """
+    return _articles(classify_payloads(payloads).where(F.col("reason").isNull()), cap)
+
+
 def payload_landing_rows(payloads: DataFrame, cap: int = FEED_CAP) -> DataFrame:
     """Landing rows from each ticker's latest usable payload (greatest fetched_at, then fetch_id)."""
-    usable = classify_payloads(payloads).where(F.col("reason").isNull())
-    latest = usable.groupBy("ticker").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("l")).select(
-        "ticker", F.col("l.fetch_id").alias("fetch_id")
-    )
-    chosen = payloads.join(latest, ["ticker", "fetch_id"], "left_semi")
-    return payload_articles(chosen, cap=cap).select(*NEWS_LANDING_COLUMNS)
+    usable = classify_payloads(payloads).where(F.col("reason").isNull() & F.col("ticker").isNotNull())
+    feeds = usable.select("fetch_id", "ticker", "fetched_at", F.slice("feed_texts", 1, cap).alias("feed_texts"))
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    latest = feeds.withColumn("place", F.rank().over(newest_first)).where("place = 1")
+    return _articles(latest, cap).select(*NEWS_LANDING_COLUMNS)

@@ -53,3 +53,20 @@ def test_only_one_complete_value_is_json(spark):
     got = {r.fetch_id: r.reason for r in pl.payload_quarantine(made).collect()}
     assert got == {1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 5: "not_json", 6: "no_feed"}
     assert [(r.feed_pos, r.title) for r in pl.payload_articles(made).orderBy("feed_pos").collect()] == [(0, "x"), (1, None)]
+
+
+def test_a_response_is_parsed_once_for_all_that_reads_it(spark, capsys):
+    pl.payload_quarantine(payloads(spark)).explain("formatted")
+    plan = capsys.readouterr().out
+    # The body, then the feed inside it.
+    assert plan.count("from_json(") == 2
+
+
+def test_landing_takes_the_newest_usable_response(spark):
+    again = payloads(spark).unionByName(
+        spark.createDataFrame(
+            [(7, "A", ts(2024, 2, 1), '{"feed": [{"title": "new"}]}'), (8, "A", ts(2024, 3, 1), '{"feed": []}')],
+            "fetch_id bigint, ticker string, fetched_at timestamp, payload string",
+        )
+    )
+    assert [(r.ticker, r.fetch_id, r.title) for r in pl.payload_landing_rows(again).collect()] == [("A", 7, "new")]
