@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.scalars import utc_date
+from fundlake.operators.prices import dealt_by_ticker
 from fundlake.operators.statements import clean_cells
 from fundlake.schemas import BASIC_EPS
 
@@ -28,7 +29,11 @@ def ticker_sentiment_vs_price(daily: DataFrame, prices: DataFrame) -> DataFrame:
     """
     news = daily.filter("pub_date is not null").withColumnRenamed("pub_date", "day")
     closes = prices.select("ticker", F.col("trade_date").alias("day"), "close")
-    days = closes.join(news, ["ticker", "day"], "full")
+    # Articles and prices without a ticker do not belong together.
+    apart = F.when(F.col("ticker").isNull(), F.col("close").isNull())
+    both = closes.unionByName(news, allowMissingColumns=True).withColumn("apart", apart)
+    values = [F.max(name).alias(name) for name in ("close", "n_articles", "n_scored", "mean_score")]
+    days = dealt_by_ticker(both).groupBy("ticker", "day", "apart").agg(*values)
     in_order = "over (partition by ticker order by day)"
     previous = F.expr(f"lag(close) ignore nulls {in_order}")
     following = F.expr(f"lead(close) ignore nulls {in_order}")
@@ -53,13 +58,15 @@ def sentiment_lead_lag(days: DataFrame, profiles: DataFrame, max_lag: int = MAX_
     sector and lag, and one per lag over all companies (scope ``all``).
     """
     priced = F.col("close").isNotNull()
-    places = Window.partitionBy("ticker", priced).orderBy("day")
-    around = F.array(*[F.lead("day_return", lag).over(places) for lag in range(-max_lag, max_lag + 1)])
-    so_far = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    anchored = days.withColumn("around", around).select(
-        "ticker", "mean_score", "close", "next_return",
-        F.last(F.when(priced, F.col("around")), ignorenulls=True).over(so_far).alias("returns"),
-    )
+    in_order = "ignore nulls over (partition by ticker order by day)"
+    marked = days.withColumn("here", F.when(priced, F.struct("day_return")))
+    before = [F.expr(f"lag(here, {n}) {in_order}") for n in range(1, max_lag + 2)]
+    after = [F.expr(f"lead(here, {n}) {in_order}") for n in range(1, max_lag + 1)]
+    marked = marked.select("ticker", "mean_score", "close", "next_return", "here", F.array(*before).alias("before"), F.array(*after).alias("after"))
+    # On a day without a price, the latest priced day is the first one before it.
+    up_to = F.when(priced, F.concat(F.array("here"), F.slice("before", 1, max_lag))).otherwise(F.col("before"))
+    returns = F.concat(F.reverse(up_to), "after")["day_return"]
+    anchored = marked.withColumn("returns", returns)
     scored = anchored.filter("mean_score is not null and (close is not null or next_return is not null)")
     pairs = (
         scored.join(profiles.select("ticker", "sector"), "ticker", "left")
@@ -70,7 +77,8 @@ def sentiment_lead_lag(days: DataFrame, profiles: DataFrame, max_lag: int = MAX_
     found = pairs.rollup("lag", "sector").agg(
         F.grouping("sector").alias("over_all"),
         F.count("*").alias("n_pairs"),
-        F.corr("mean_score", "return").alias("r"),
+        F.covar_pop("mean_score", "return").alias("together"),
+        (F.stddev_pop("mean_score") * F.stddev_pop("return")).alias("spread"),
         (F.min("mean_score") < F.max("mean_score")).alias("scores_vary"),
         (F.min("return") < F.max("return")).alias("returns_vary"),
     )
@@ -79,7 +87,7 @@ def sentiment_lead_lag(days: DataFrame, profiles: DataFrame, max_lag: int = MAX_
         "sector",
         "lag",
         "n_pairs",
-        F.when(F.expr("n_pairs >= 3 and scores_vary and returns_vary"), F.col("r")).alias("pearson"),
+        F.when(F.expr("n_pairs >= 3 and scores_vary and returns_vary"), F.try_divide("together", "spread")).alias("pearson"),
     )
 
 

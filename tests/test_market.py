@@ -39,3 +39,20 @@ def test_price_earnings_use_only_earnings_fetched_by_the_day(spark):
     assert [r.ttm_eps for r in found] == [None, 4.0, None]
     assert [r.price_earnings for r in found] == [None, 2.0, None]
     assert [r.report_date for r in found] == [None, quarters[-1], quarters[-1]]
+
+
+def test_sentiment_meets_returns_by_priced_days_in_one_sort(spark, capsys):
+    days = [dt.date(2024, 3, day) for day in (4, 5, 6, 7)]
+    prices = closes(spark, [("A", day, close) for day, close in zip(days, (100.0, 110.0, 99.0, 198.0)) if day != days[2]])
+    daily = spark.createDataFrame(
+        [("A", days[1], 1, 1, 0.5), ("A", days[2], 1, 1, 0.1), (None, days[1], 1, 1, 0.9)],
+        "ticker string, pub_date date, n_articles long, n_scored long, mean_score double",
+    )
+    joined = market.ticker_sentiment_vs_price(daily, prices.union(closes(spark, [(None, days[1], 5.0)])))
+    assert sorted((r.close or 0, r.n_articles) for r in joined.where("ticker is null").collect()) == [(0, 1), (5.0, 0)]
+    found = market.sentiment_lead_lag(joined.where("ticker = 'A'"), spark.createDataFrame([("A", "Energy")], "ticker string, sector string"))
+    # Both days are anchored to the second price: its own return, and the one after.
+    assert {(r.lag, r.n_pairs) for r in found.where("sector_scope = 'all'").collect()} == {(0, 2), (1, 2)}
+    capsys.readouterr()
+    found.explain()
+    assert sum("Sort [ticker" in line and "day#" in line for line in capsys.readouterr().out.splitlines()) == 1

@@ -16,3 +16,9 @@ def test_corrections_replace_a_close_and_unusable_rows_do_not(spark):
     assert [tuple(r)[:4] for r in share_price_landing(prices).collect()] == [("A", day, 11.0, None)]
     reasons = sorted(r.reason for r in price_quarantine(prices).collect())
     assert reasons == ["missing"] + ["not_finite"] * 3 + ["not_positive"] * 2
+
+
+def test_price_rows_are_dealt_out_before_they_are_sorted(spark, capsys):
+    share_price_landing(spark.createDataFrame([], SCHEMA)).explain()
+    above, below = capsys.readouterr().out.split("Exchange", 1)
+    assert "Sort" in above and "Sort" not in below
