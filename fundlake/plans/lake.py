star_snapshot_refresh: work out once what companies and exclusions share

Symptom: Publishing a star worked out sentiment sums, skipped, eligible and incomplete tickers twice, for the companies and for the exclusion report.
Evidence: Both writes ran at the same time, each with about 8 joins over the landings, and cost about as much CPU as each other.
Fix: Cache these frames of a few rows a ticker, write the companies first, then reports and facts beside the exclusions. Article scores are no longer cached.
Effect: at 1 GB of input CPU 1722 -> 1587 s, shuffle 6.53 -> 6.46 GB, spill 0.00 -> 0.00 GB, read 19.83 -> 7.07 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 579 -> 579 MB; at 6 GB of input CPU 4972 -> 3468 s, shuffle 40.42 -> 39.87 GB, spill 0.51 -> 0.43 GB, read 141.27 -> 51.94 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 1410 -> 1410 MB; with hot keys, at 1 GB of input CPU 1532 -> 1337 s, shuffle 5.92 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 16.25 -> 7.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -294,17 +294,17 @@ def write_and_publish_star(spark: SparkSession, star: Star, paths: LakePaths, sn
 
     Each table is built from the tables already written (reports from the
     written companies, facts from the written reports), so the build chain is
-    computed once. Re-running with the same id after it was published changes
-    nothing; a run stopped before publishing is redone from the start of the
-    snapshot.
+    computed once. What both the companies and the exclusions rest on, one row a
+    ticker, is cached until both are written. Re-running with the same id after it was
+    published changes nothing; a run stopped before publishing is redone from the
+    start of the snapshot.
     """
     if _is_published(spark, paths, snapshot_id):
         return
     create_star_tables(spark, paths)
     base = paths.snapshot(snapshot_id)
 
-    def companies_reports_facts() -> None:
-        storage.write_table(star.dim_ticker, f"{base}/dim_ticker")
+    def reports_facts() -> None:
         companies = read_snapshot_table(spark, base, "dim_ticker")
         storage.write_table(dim_report_op(star.reports, companies), f"{base}/dim_report")
         reports = read_snapshot_table(spark, base, "dim_report")
@@ -313,7 +313,16 @@ def write_and_publish_star(spark: SparkSession, star: Star, paths: LakePaths, sn
     def exclusions() -> None:
         storage.write_table(star.exclusions, f"{base}/exclusions")
 
-    run_concurrently([companies_reports_facts, exclusions])
+    # In the order in which each rests on the ones before it.
+    shared = [star.sums, star.no_reports, star.no_sentiment, star.eligible, star.incomplete]
+    try:
+        for df in shared:
+            df.cache()
+        storage.write_table(star.dim_ticker, f"{base}/dim_ticker")
+        run_concurrently([reports_facts, exclusions])
+    finally:
+        for df in reversed(shared):
+            df.unpersist()
     pk, fk = audit_star(read_snapshot(spark, paths, snapshot_id))
     clean = run_concurrently([pk.isEmpty, fk.isEmpty])
     if not all(clean):
@@ -366,8 +375,8 @@ def publish_from_landings(spark: SparkSession, paths: LakePaths, snapshot_id: st
     released afterwards.
     """
     scores = read_news_landing(spark, paths).select(*STAR_NEWS_COLUMNS)
-    held = [read_universe(spark, paths), read_statement_landing(spark, paths), scores, held_profiles(spark, paths)]
-    universe, statements, scores, profiles = [df.cache() for df in held]
+    held = [read_universe(spark, paths), read_statement_landing(spark, paths), held_profiles(spark, paths)]
+    universe, statements, profiles = [df.cache() for df in held]
     star = build_star(StarInputs(universe, statements, scores, profiles, statement_lines=statements))
     try:
         write_and_publish_star(spark, star, paths, snapshot_id)

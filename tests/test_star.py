@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators import quality
-from fundlake.operators.star import fact_analysis
+from fundlake.operators.star import StarInputs, build_star, fact_analysis
 from fundlake.plans import lake, queries
 from fundlake.schemas import STATEMENT_LANDING
 from fundlake.sources import storage, tables
@@ -169,3 +169,27 @@ def test_a_star_failing_its_audits_is_not_published(spark, tiny, scratch):
     with pytest.raises(lake.AuditFailed):
         lake.write_and_publish_star(spark, doubled, paths, "damaged")
     assert lake.published_snapshot(spark, paths) == "build"
+
+
+def test_companies_and_exclusions_share_one_read_of_the_news(spark, scratch):
+    universe = spark.createDataFrame([("A", 0), ("B", 1), ("C", 2), ("D", 3), (None, 4)], "ticker string, universe_pos bigint")
+    cells = dict.fromkeys(("Total Revenue", "Total Expenses", "Net Income", "Basic EPS"), 1.0)
+    landed = [("A", cells), ("B", {"Net Income": 1.0}), ("D", cells), (None, cells)]
+    statements = spark.createDataFrame([(t, dt.date(2024, 3, 31), metrics, False, None) for t, metrics in landed], STATEMENT_LANDING)
+    scores = [("A", 0, "0.5"), ("A", 0, "0.5"), ("A", 1, None), ("B", 0, "0.1"), ("C", 0, "0.2"), ("D", 0, "none"), (None, 0, "0.3")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    news = spark.createDataFrame(scores, "ticker string, feed_pos int, overall_sentiment_score string")
+    profiles = spark.createDataFrame([("A", None, "Energy"), (None, "Nobody", None)], "ticker string, long_name string, sector string")
+    star = build_star(StarInputs(universe, statements, news.mapInArrow(counted, news.schema), profiles, statements))
+    lake.write_and_publish_star(spark, star, lake.LakePaths(scratch), "counted")
+    assert read.value == len(scores)
+    assert [tuple(r) for r in lake.read_published_star(spark, lake.LakePaths(scratch))["dim_ticker"].collect()] == [("A", "N/A", "Energy", 0.1)]
+    left_out = {tuple(r) for r in lake.read_exclusions(spark, lake.LakePaths(scratch)).collect()}
+    of_null = {(None, reason, 4) for reason in ("no_reports", "no_sentiment", "no_profile")}  # NULL matches no ticker
+    assert left_out == {("B", "no_profile", 1), ("B", "incomplete", 1), ("C", "no_reports", 2), ("D", "no_sentiment", 3)} | of_null
